@@ -45,5 +45,5 @@ def python_round2(col: Column) -> Column:
     formats the exact binary value the same way.
     """
     return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(
-        F.regexp_replace(F.format_number(col, "0.00"), ",", "").cast("double")
+        F.call_function("format_number", col, F.lit("0.00")).cast("double")
     )
