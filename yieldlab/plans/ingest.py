@@ -7,10 +7,14 @@ The archive is read either from a stored table in binaryFile shape
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yieldlab.operators import extract
-from yieldlab.sources.tables import read_log_files
+from yieldlab.operators import extract, uploads
+from yieldlab.operators import ingest as ingest_ops
+from yieldlab.operators.units import latest_per_unit, merge_latest
+from yieldlab.session import resolve_as_of, shared_dir, stage
+from yieldlab.sources.tables import read_log_files, read_runs, read_upload_audit
 
 
 def parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +22,11 @@ def parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.parse_logs(read_log_files(spark, data_dir))
 
 
+def staged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed archive, checkpointed once for jobs that read it in several branches."""
+    return stage(parsed_archive(spark, data_dir))
+
+
 def extract_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide run record per ingestible log file, keyed by path."""
     return extract.extract_run_records(parsed_archive(spark, data_dir))
@@ -31,3 +40,112 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse-warning flags and removed NUL bytes per ingestible file."""
     return extract.log_quality_flags(parsed_archive(spark, data_dir))
+
+
+# --- loading into the run table ------------------------------------------------------------
+
+def _job_time(spark: SparkSession, as_of: str | None) -> Column:
+    return F.lit(resolve_as_of(spark, as_of)).cast("timestamp_ntz")
+
+
+def _write_table(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ingest_logs_append(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Skip-mode ingest of the archive into a new run table written to a fresh folder.
+
+    Side outputs in the same folder: ``rejects`` (refused files with reasons) and
+    ``summary`` (batch totals). Returns the new table as read back from storage.
+    """
+    out = out_dir or shared_dir(spark, "ingest-append")
+    parsed = staged_archive(spark, data_dir)
+    runs = read_runs(spark, data_dir)
+    jt = _job_time(spark, as_of)
+    extract.log_rejects(parsed).write.parquet(f"{out}/rejects")
+    ingest_ops.ingest_summary(parsed, runs, jt).write.parquet(f"{out}/summary")
+    records = parsed.where(F.col("reason").isNull())
+    return _write_table(ingest_ops.append_new_records(records, runs, jt), f"{out}/test_record.parquet")
+
+
+def ingest_logs_upsert(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Overwrite-mode ingest into a new run table written to a fresh folder.
+
+    Side outputs: ``rejects`` and ``counts`` (inserted and overwritten rows).
+    """
+    out = out_dir or shared_dir(spark, "ingest-upsert")
+    parsed = staged_archive(spark, data_dir)
+    runs = read_runs(spark, data_dir)
+    extract.log_rejects(parsed).write.parquet(f"{out}/rejects")
+    records = parsed.where(F.col("reason").isNull())
+    ingest_ops.plan_ingest(records, runs, "overwrite").groupBy("action").count().write.parquet(
+        f"{out}/counts")
+    table = ingest_ops.upsert_records(records, runs, _job_time(spark, as_of))
+    return _write_table(table, f"{out}/test_record.parquet")
+
+
+def plan_ingest(spark: SparkSession, data_dir: str, mode: str = "skip") -> DataFrame:
+    """Dry run labelling each ingestible file; nothing is written."""
+    records = parsed_archive(spark, data_dir).where(F.col("reason").isNull())
+    return ingest_ops.plan_ingest(records, read_runs(spark, data_dir), mode)
+
+
+def ingest_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Batch totals of a skip-mode ingest of the archive."""
+    return ingest_ops.ingest_summary(staged_archive(spark, data_dir), read_runs(spark, data_dir),
+                                     _job_time(spark, as_of))
+
+
+def ingest_audit_log(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Per-file upload log of a skip-mode ingest, also written as CSV with the
+    uploader's header (Index, Filename, Status, Message)."""
+    log = ingest_ops.ingest_audit_log(staged_archive(spark, data_dir), read_runs(spark, data_dir),
+                                      _job_time(spark, as_of))
+    out = out_dir or shared_dir(spark, "upload-log")
+    log.select(F.col("row_index").alias("Index"), F.col("file_name").alias("Filename"),
+               F.col("status").alias("Status"), F.col("message").alias("Message")).write.option(
+        "header", True).csv(out)
+    return log
+
+
+def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive files each folder still has to upload after its newest upload log."""
+    return uploads.pending_files(read_log_files(spark, data_dir).select("path"),
+                                 read_upload_audit(spark, data_dir))
+
+
+def resumable_upload(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Upload the pending files of every folder in skip mode.
+
+    Writes the grown run table and one upload log per folder (CSV with header
+    Index, Filename, Status, Message, partitioned by folder) to a fresh folder;
+    returns the upload log rows.
+    """
+    out = out_dir or shared_dir(spark, "resumable-upload")
+    files = read_log_files(spark, data_dir)
+    pending = uploads.pending_files(files.select("path"), read_upload_audit(spark, data_dir))
+    parsed = stage(extract.parse_logs(files.join(pending.select("path"), "path", "left_semi")))
+    runs = read_runs(spark, data_dir)
+    jt = _job_time(spark, as_of)
+    log = uploads.resumable_upload(parsed, runs, jt)
+    records = parsed.where(F.col("reason").isNull())
+    _write_table(ingest_ops.append_new_records(records, runs, jt), f"{out}/test_record.parquet")
+    log.select("folder", F.col("row_index").alias("Index"), F.col("file_name").alias("Filename"),
+               F.col("status").alias("Status"), F.col("message").alias("Message")).write.partitionBy(
+        "folder").option("header", True).csv(f"{out}/upload_logs")
+    return log.select("folder", "row_index", "file_name", "status", "message")
+
+
+def merge_latest_units(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Latest-per-serial state refreshed with the runs a skip-mode ingest would add."""
+    runs = read_runs(spark, data_dir)
+    cols = ["id", "test_time", "result", "work_order", "product_model"]
+    state = latest_per_unit(runs, ["sn", *cols])
+    records = staged_archive(spark, data_dir).where(F.col("reason").isNull())
+    new = ingest_ops.new_records(records, runs, _job_time(spark, as_of))
+    return merge_latest(state, new, cols).select("sn", *cols, "sn_runs")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Default reporting clock: the close of the archive period the reports describe.
 # Set the Spark conf ``yieldlab.asOf`` (or pass ``as_of``) to report at another instant.
@@ -40,17 +41,36 @@ def build_session(master: str | None = None, app_name: str = "yieldlab",
     return builder.getOrCreate()
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint directory of the session (see :func:`shared_dir`)."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        base = tempfile.mkdtemp(prefix="yieldlab-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one expensive input feeds several branches of a job: it is
+    computed once, and a lost executor does not force recomputing it.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    Output tables of maintenance and ingest jobs, and streaming checkpoints,
-    go here unless the caller names a location. The folder comes from
-    ``spark.checkpoint.dir``, which every executor can reach; the job never
-    falls back to a machine-local temporary folder.
+    Output tables of maintenance and ingest jobs go here unless the caller names
+    a location. The folder comes from ``spark.checkpoint.dir``, which every
+    executor can reach. Only a local-mode session without that setting gets a
+    private temporary folder, which is then also set as its checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return f"{base.rstrip('/')}/yieldlab/{kind}-{uuid.uuid4().hex[:12]}"
+    base = checkpoint_base(spark)
+    return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
