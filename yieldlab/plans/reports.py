@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlab.operators import approx, dashboard, quality, rf, runs as run_ops
+from yieldlab.operators import approx, briefs, dashboard, quality, rf, runs as run_ops
 from yieldlab.operators.units import UNIT_COLUMNS, latest_per_unit
 from yieldlab.operators.windows import dashboard_window as window_row
 from yieldlab.operators.windows import rf_day, rf_window as rf_window_row, shift_bounds
@@ -124,6 +124,14 @@ def work_order_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.work_order_scorecard(units)
 
 
+def work_order_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English and Chinese quality briefs per work order from scorecard and top reasons."""
+    _, units = _units(spark, data_dir, FAILURE_COLS)
+    score = quality.work_order_scorecard(units)
+    reasons = quality.fails_text(quality.top_fail_reasons(units))
+    return briefs.work_order_briefs(score, reasons)
+
+
 # --- RF day -----------------------------------------------------------------------------
 
 def _rf_units(spark, data_dir, as_of, cols):
