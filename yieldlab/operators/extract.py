@@ -215,13 +215,21 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_logs(files: DataFrame) -> DataFrame:
-    """Every archive row with its identity, figures, flags and reject reason.
+def spread_small_input(files: DataFrame) -> DataFrame:
+    """Spread an archive scan over all cores when it has fewer splits than cores.
 
-    Output keeps ``path`` and adds the run columns plus ``reason`` (null for a
-    good file; 'extension', 'name', 'date' or 'interval'), the five warning flags
-    and ``sanitized_nul_bytes``. Content is only parsed for names that fit.
+    Parsing costs milliseconds of CPU per file, so a small archive stored as one
+    Parquet row group would otherwise run in a single task. Large archives
+    already have more splits than cores and are never shuffled here.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
+def _sections(files: DataFrame) -> DataFrame:
+    """Identity, cleaned text and hash per file, with per-line section labels (``_zip``)."""
     ided = identify(files)
     text, nuls = decode_and_clean(F.col("content"))
     good_name = F.col("_reason").isNull()
@@ -235,9 +243,37 @@ def parse_logs(files: DataFrame) -> DataFrame:
     with_codes = _once(with_lines, section_codes(F.col("_lines")), "_codes")
     lead, labels = section_labels(F.col("_codes"))
     labelled = _once(with_codes, F.struct(lead.alias("lead"), labels.alias("labels")), "_lab")
-    zipped = _once(labelled.drop("_codes"),
-                   labelled_lines(F.col("_lines"), F.col("_lab.lead"), F.col("_lab.labels")),
-                   "_zip").drop("_lines", "_lab")
+    return _once(labelled.drop("_codes"),
+                 labelled_lines(F.col("_lines"), F.col("_lab.lead"), F.col("_lab.labels")),
+                 "_zip")
+
+
+def sectionize_logs(files: DataFrame) -> DataFrame:
+    """Every line of every log with a good name: (path, pos, section, line).
+
+    ``pos`` counts lines from 1; ``section`` is 2.4G, 5G, Bluetooth, or null
+    before the first marker line.
+    """
+    secs = _sections(files)
+    names = F.create_map(F.lit("1"), F.lit("2.4G"), F.lit("2"), F.lit("5G"), F.lit("3"),
+                         F.lit("Bluetooth"))
+    lead = F.col("_lab.lead")
+    head = secs.select("path", F.posexplode(F.slice("_lines", 1, lead)).alias("i", "line")).select(
+        "path", (F.col("i") + 1).alias("pos"), F.lit(None).cast("string").alias("section"), "line")
+    body = secs.select("path", lead.alias("lead"), F.posexplode("_zip").alias("i", "z")).select(
+        "path", (F.col("lead") + F.col("i") + 1).alias("pos"), names[F.col("z.s")].alias("section"),
+        F.col("z.l").alias("line"))
+    return head.unionByName(body)
+
+
+def parse_logs(files: DataFrame) -> DataFrame:
+    """Every archive row with its identity, figures, flags and reject reason.
+
+    Output keeps ``path`` and adds the run columns plus ``reason`` (null for a
+    good file; 'extension', 'name', 'date' or 'interval'), the five warning flags
+    and ``sanitized_nul_bytes``. Content is only parsed for names that fit.
+    """
+    zipped = _sections(spread_small_input(files)).drop("_lines", "_lab")
     sectioned = _once(zipped, F.struct(
         lines_of(F.col("_zip"), SECTION_24G).alias("b24"),
         lines_of(F.col("_zip"), SECTION_5G).alias("b5"),
@@ -284,6 +320,15 @@ FLAG_COLUMNS = ["warn_missing_tp_24g", "warn_missing_tp_5g", "warn_missing_resul
                 "warn_missing_result_5g", "warn_missing_bt_result"]
 
 
+def unpivot_bands(parsed: DataFrame, fields: list[str]) -> DataFrame:
+    """Per kept file and band ('2.4G', '5G'): the given band columns without suffix."""
+    kept = parsed.where(F.col("reason").isNull())
+    bands = F.array(*[F.struct(F.lit(label).alias("band"),
+                               *[F.col(f"{f}_{suffix}").alias(f) for f in fields])
+                      for label, suffix in (("2.4G", "24g"), ("5G", "5g"))])
+    return kept.select("path", F.explode(bands).alias("b")).select("path", "b.*")
+
+
 def extract_run_records(parsed: DataFrame) -> DataFrame:
     """Kept files only: the run record columns plus path and removed NUL count."""
     return parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS, "path",

@@ -37,6 +37,66 @@ def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.log_rejects(parsed_archive(spark, data_dir))
 
 
+def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive files the ingest picks up: .txt in any case whose name fits the grammar."""
+    ided = extract.identify(read_log_files(spark, data_dir).select("path"))
+    return ided.where(F.col("_reason").isNull() | (F.col("_reason") == "date")).select(
+        "path", "file_name")
+
+
+def extract_run_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time, serial, MACs and verdict from each file name; reason names a refused name."""
+    ided = extract.identify(read_log_files(spark, data_dir).select("path"))
+    return ided.select("path", "file_name", "test_time", "sn", "wifi_mac", "bt_mac", "result",
+                       F.col("_reason").alias("reason"))
+
+
+def extract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and work order of each archive file from its folders."""
+    ided = extract.identify(read_log_files(spark, data_dir).select("path"))
+    return ided.select("path", "product_model", "work_order")
+
+
+def fingerprint_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-256 (lower-case hex) of every archive file's original bytes."""
+    files = read_log_files(spark, data_dir)
+    return files.select("path", F.sha2(F.col("content"), 256).alias("file_hash"))
+
+
+def clean_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned text of every log with a good name and the count of removed NUL bytes."""
+    return parsed_archive(spark, data_dir).where(F.col("raw_log").isNotNull()).select(
+        "path", "raw_log", "sanitized_nul_bytes")
+
+
+def sectionize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line with its position and the section in force."""
+    return extract.sectionize_logs(read_log_files(spark, data_dir))
+
+
+def band_throughput_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept log and band: throughput mean, min, max, deviation and sample count."""
+    return extract.unpivot_bands(parsed_archive(spark, data_dir),
+                                 ["avg", "min", "max", "std", "samples"])
+
+
+def band_signal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept log and band: RSSI before and after the test and their difference."""
+    return extract.unpivot_bands(parsed_archive(spark, data_dir),
+                                 ["rssi_before", "rssi_after", "rssi_delta"])
+
+
+def band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept log and band: last attempt number and last verdict."""
+    return extract.unpivot_bands(parsed_archive(spark, data_dir), ["attempt_count", "band_result"])
+
+
+def bluetooth_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept log: ping latency mean, min and max, loss and verdict."""
+    return parsed_archive(spark, data_dir).where(F.col("reason").isNull()).select(
+        "path", "bt_avg_latency", "bt_min_latency", "bt_max_latency", "bt_loss_rate", "bt_result")
+
+
 def log_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse-warning flags and removed NUL bytes per ingestible file."""
     return extract.log_quality_flags(parsed_archive(spark, data_dir))
