@@ -72,35 +72,49 @@ def _population_std(values: Column, mean: Column) -> Column:
     return F.sqrt(sq / F.size(values))
 
 
-def band_figures(lines: Column) -> Column:
-    """Throughput, RSSI, attempt and verdict figures of one band's lines.
+def band_lines_raw(lines: Column) -> Column:
+    """First pass over one band's lines: candidate throughput lines and event lines.
 
-    - samples: ``[SUM] ... Mbits/sec`` lines whose interval starts at or after the
-      warm-up; an interval start that is not a number marks the file unreadable.
-    - RSSI before: first ``RSSI: -n dBm``; after: the last later reading or a
-      verdict line's ``RSSI after test`` (which wins on its own line).
-    - attempts: the last ``Attempt k/n``, default 1; verdict: the last result line.
+    Cheap ``contains`` tests pick the lines; each picked line is matched once
+    per pattern. Throughput candidates keep their value and interval text.
     """
-    sums = F.filter(lines, lambda l: l.contains("[SUM]") & l.rlike(THROUGHPUT_RE))
-    parsed = F.transform(sums, lambda l: F.struct(
-        F.regexp_extract(l, INTERVAL_RE, 1).alias("iv"),
-        F.regexp_extract(l, THROUGHPUT_RE, 1).alias("v")))
-    bad_interval = F.exists(parsed, lambda p: (p["iv"] != "") & p["iv"].try_cast("double").isNull())
-    kept = F.filter(parsed, lambda p: (p["iv"] != "")
-                    & (p["iv"].try_cast("double") >= F.lit(float(WARMUP_SECONDS))))
-    samples = F.transform(kept, lambda p: p["v"])
-
+    cand = F.filter(lines, lambda l: l.contains("[SUM]") & l.contains("Mbits/sec"))
+    tp = F.transform(cand, lambda l: F.struct(
+        F.regexp_extract(l, THROUGHPUT_RE, 1).alias("v"),
+        F.regexp_extract(l, INTERVAL_RE, 1).alias("iv")))
     marks = F.filter(lines, lambda l: F.lower(l).contains("rssi") | l.contains("Attempt"))
     events = F.transform(marks, lambda l: F.struct(
         _extract(l, RSSI_RE, 1).cast("double").alias("rssi"),
         _extract(l, RESULT_LINE_RE, 1).alias("verdict"),
         _extract(l, RESULT_LINE_RE, 3).cast("double").alias("after"),
         _extract(l, ATTEMPT_RE, 1).alias("attempt")))
+    return F.struct(tp.alias("tp"), events.alias("events"))
+
+
+def band_lines_parsed(raw: Column) -> Column:
+    """Second pass: throughput lines (value found) with their numeric interval start."""
+    sums = F.filter(raw["tp"], lambda t: t["v"] != "")
+    parsed = F.transform(sums, lambda t: F.struct(
+        t["v"].alias("v"), t["iv"].alias("iv"), t["iv"].try_cast("double").alias("ivn")))
+    return F.struct(parsed.alias("sums"), raw["events"].alias("events"))
+
+
+def band_figures(parsed: Column) -> Column:
+    """Throughput, RSSI, attempt and verdict figures of one band.
+
+    - samples: ``[SUM] ... Mbits/sec`` lines whose interval starts at or after the
+      warm-up; an interval start that is not a number marks the file unreadable.
+    - RSSI before: first ``RSSI: -n dBm``; after: the last later reading or a
+      verdict line's ``RSSI after test`` (which wins on its own line).
+    - attempts: the last ``Attempt k/n``, default 1; verdict: the last result line.
+    """
+    sums = parsed["sums"]
+    kept = F.filter(sums, lambda p: (p["iv"] != "") & (p["ivn"] >= F.lit(float(WARMUP_SECONDS))))
     return F.struct(
-        samples.alias("samples"),
+        F.transform(kept, lambda p: p["v"]).alias("samples"),
         F.size(sums).alias("tp_lines"),
-        bad_interval.alias("bad_interval"),
-        events.alias("events"),
+        F.exists(sums, lambda p: (p["iv"] != "") & p["ivn"].isNull()).alias("bad_interval"),
+        parsed["events"].alias("events"),
     )
 
 
@@ -278,10 +292,17 @@ def parse_logs(files: DataFrame) -> DataFrame:
         lines_of(F.col("_zip"), SECTION_24G).alias("b24"),
         lines_of(F.col("_zip"), SECTION_5G).alias("b5"),
         lines_of(F.col("_zip"), SECTION_BT).alias("bt")), "_sec").drop("_zip")
-    figs = _once(sectioned, F.struct(
-        band_figures(F.col("_sec.b24")).alias("f24"),
-        band_figures(F.col("_sec.b5")).alias("f5"),
-        bluetooth_figures(F.col("_sec.bt")).alias("bt")), "_figs").drop("_sec")
+    raw = _once(sectioned, F.struct(
+        band_lines_raw(F.col("_sec.b24")).alias("f24"),
+        band_lines_raw(F.col("_sec.b5")).alias("f5"),
+        bluetooth_figures(F.col("_sec.bt")).alias("bt")), "_raw").drop("_sec")
+    parsed_bands = _once(raw, F.struct(
+        band_lines_parsed(F.col("_raw.f24")).alias("f24"),
+        band_lines_parsed(F.col("_raw.f5")).alias("f5")), "_pb")
+    figs = _once(parsed_bands, F.struct(
+        band_figures(F.col("_pb.f24")).alias("f24"),
+        band_figures(F.col("_pb.f5")).alias("f5"),
+        F.col("_raw.bt").alias("bt")), "_figs").drop("_raw", "_pb")
     with_figs = _once(figs, F.struct(
         _band_stats(F.col("_figs.f24")).alias("s24"),
         _band_stats(F.col("_figs.f5")).alias("s5"),
