@@ -85,10 +85,15 @@ def throughput_histogram(units: DataFrame, start: Column, end: Column,
     )
 
 
-def available_years(units: DataFrame, as_of: str) -> DataFrame:
-    """Distinct years with units, newest first; the year of ``as_of`` when there are none."""
+def available_years(units: DataFrame, as_of: str, runs: DataFrame | None = None) -> DataFrame:
+    """Distinct years with units, newest first; the year of ``as_of`` when there are none.
+
+    There are units exactly when there are runs, so emptiness is checked on
+    ``runs`` when given (a cheap count) instead of on the unit table.
+    """
     years = units.select(F.year("test_time").alias("year")).distinct()
-    empty = units.select(F.count(F.lit(1))).scalar() == 0
+    probe = runs if runs is not None else units
+    empty = ~probe.select(F.lit(1)).limit(1).exists()
     fallback = years.sparkSession.range(1).where(empty).select(
         F.year(F.to_timestamp(F.lit(as_of))).alias("year"))
     return years.unionByName(fallback).orderBy(F.desc("year"))

@@ -37,13 +37,17 @@ def delete_requests(requests: DataFrame) -> DataFrame:
 def delete_report(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per delete request: how many rows of the original table it matches.
 
-    Run counts per id and per work-order key are aggregated before joining the
-    requests, so the join sees one row per key however large the table is.
+    Record requests are matched with a semi join (broadcast by adaptive execution
+    when the request list is small); work-order counts are aggregated first, so
+    the join sees one row per work order however large the table is.
     """
     reqs = delete_requests(requests)
-    by_id = runs.groupBy(F.col("id").alias("record_id")).agg(F.count(F.lit(1)).alias("_n"))
+    rec_reqs = reqs.where(F.col("action") == DELETE_RECORD)
+    hits = runs.select(F.col("id").alias("record_id")).join(
+        rec_reqs.select("record_id").distinct(), "record_id", "left_semi")
+    by_id = hits.groupBy("record_id").agg(F.count(F.lit(1)).alias("_n"))
     by_wo = runs.groupBy(_work_order_key().alias("work_order")).agg(F.count(F.lit(1)).alias("_n"))
-    rec = reqs.where(F.col("action") == DELETE_RECORD).join(by_id, "record_id", "left")
+    rec = rec_reqs.join(by_id, "record_id", "left")
     wo = reqs.where(F.col("action") == DELETE_WORK_ORDER).join(by_wo, "work_order", "left")
     cols = ["request_id", "action", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("deleted")]
     return rec.select(*cols).unionByName(wo.select(*cols))

@@ -17,8 +17,9 @@ from yieldlab.session import resolve_as_of
 from yieldlab.sources.tables import read_runs
 
 # Columns each family of unit reports needs from a unit's latest run.
-SUMMARY_COLS = ["sn", "id", "test_time", "result", "work_order", "product_model",
-                "avg_24g", "avg_5g", "attempt_count_24g", "attempt_count_5g"]
+YIELD_COLS = ["sn", "id", "test_time", "result", "avg_24g", "avg_5g",
+              "attempt_count_24g", "attempt_count_5g"]
+SUMMARY_COLS = YIELD_COLS + ["work_order", "product_model"]
 FAILURE_COLS = SUMMARY_COLS + ["rssi_before_5g", "rssi_after_5g", "rssi_delta_5g",
                                "band_result_24g", "band_result_5g", "bt_result", "std_5g"]
 
@@ -50,7 +51,7 @@ def rf_window(spark: SparkSession, data_dir: str, as_of: str | None = None) -> D
 
 def yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit counts, yield, retry rate and mean throughput in the dashboard window."""
-    runs, units = _units(spark, data_dir)
+    runs, units = _units(spark, data_dir, YIELD_COLS)
     start, end = shift_bounds(runs)
     return dashboard.yield_summary(units, start, end)
 
@@ -68,8 +69,8 @@ def throughput_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_years(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    _, units = _units(spark, data_dir, ["sn", "id", "test_time"])
-    return dashboard.available_years(units, resolve_as_of(spark, as_of))
+    runs, units = _units(spark, data_dir, ["sn", "id", "test_time"])
+    return dashboard.available_years(units, resolve_as_of(spark, as_of), runs)
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def top_fail_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_order_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, units = _units(spark, data_dir)
+    _, units = _units(spark, data_dir, ["sn", "id", "test_time", "result", "work_order",
+                                        "avg_24g", "avg_5g"])
     return quality.work_order_scorecard(units)
 
 
