@@ -4,8 +4,10 @@ Each monitor is a stateful streaming aggregation with a checkpoint, so a
 restart resumes from the stored state. There is no watermark: a late run
 revises its hour, exactly as a batch recomputation would. State holds one row
 per hour (or per serial for the unit table), never the runs themselves.
-The sink rewrites the full current answer each micro-batch, which makes a
-replayed batch harmless.
+Hourly monitors rewrite their small full answer each micro-batch; the unit
+table, one row per serial, is kept as a changelog instead: each micro-batch
+appends only the serials it changed, tagged with the batch id, and readers take
+the newest entry per serial. Both sinks make a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -79,3 +81,25 @@ def start_complete(state: DataFrame, view, out_path: str, checkpoint: str,
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
     return writer.start()
+
+
+def start_changelog(state: DataFrame, view, out_path: str, checkpoint: str,
+                    available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
+    """Run a streaming aggregate in update mode, appending changed rows with their batch id."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        view(batch).withColumn("_epoch", F.lit(epoch).cast("bigint")).write.mode("append") \
+            .parquet(out_path)
+
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval)
+    return writer.start()
+
+
+def read_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Current rows of a changelog: per key, the row of the newest batch."""
+    log = spark.read.parquet(path)
+    cols = [c for c in log.columns if c not in (key, "_epoch")]
+    newest = log.groupBy(key).agg(F.max(F.struct("_epoch", *cols)).alias("_r"))
+    return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
