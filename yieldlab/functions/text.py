@@ -50,13 +50,18 @@ def contains_any(line: Column, needles: list[str]) -> Column:
     return cond
 
 
+# Every spelling of the any-case Bluetooth markers holds one of these byte pairs,
+# so lines without them skip the lower-casing.
+_BT_ANY_CASE_HINTS = ["_p", "_P", "2p", "2P"]
+
+
 def section_of(line: Column) -> Column:
     """Section a marker line opens: 1 = 2.4G, 2 = 5G, 3 = Bluetooth, 0 = none."""
-    low = F.lower(line)
+    any_case_bt = contains_any(line, _BT_ANY_CASE_HINTS) & contains_any(F.lower(line),
+                                                                       MARKERS_BT_ANY_CASE)
     return (F.when(contains_any(line, MARKERS_24G), SECTION_24G)
             .when(contains_any(line, MARKERS_5G), SECTION_5G)
-            .when(contains_any(low, MARKERS_BT_ANY_CASE) | contains_any(line, MARKERS_BT_EXACT),
-                  SECTION_BT)
+            .when(contains_any(line, MARKERS_BT_EXACT) | any_case_bt, SECTION_BT)
             .otherwise(0))
 
 

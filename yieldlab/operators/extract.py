@@ -82,7 +82,10 @@ def band_lines_raw(lines: Column) -> Column:
     tp = F.transform(cand, lambda l: F.struct(
         F.regexp_extract(l, THROUGHPUT_RE, 1).alias("v"),
         F.regexp_extract(l, INTERVAL_RE, 1).alias("iv")))
-    marks = F.filter(lines, lambda l: F.lower(l).contains("rssi") | l.contains("Attempt"))
+    # RSSI and attempt lines hold these words as written; a verdict line, in any
+    # case, always holds a colon before its lower-cased "rssi".
+    marks = F.filter(lines, lambda l: l.contains("RSSI") | l.contains("Attempt")
+                     | (l.contains(":") & F.lower(l).contains("rssi")))
     events = F.transform(marks, lambda l: F.struct(
         _extract(l, RSSI_RE, 1).cast("double").alias("rssi"),
         _extract(l, RESULT_LINE_RE, 1).alias("verdict"),
