@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from yieldlab.operators import extract, uploads
 from yieldlab.operators import ingest as ingest_ops
 from yieldlab.operators.units import latest_per_unit, merge_latest
+from yieldlab.schema import RUN_SCHEMA
 from yieldlab.session import resolve_as_of, shared_dir, stage
+from yieldlab.sources.archive import read_archive
 from yieldlab.sources.tables import read_log_files, read_runs, read_upload_audit
 
 
@@ -209,3 +211,25 @@ def merge_latest_units(spark: SparkSession, data_dir: str, as_of: str | None = N
     records = staged_archive(spark, data_dir).where(F.col("reason").isNull())
     new = ingest_ops.new_records(records, runs, _job_time(spark, as_of))
     return merge_latest(state, new, cols).select("sn", *cols, "sn_runs")
+
+
+def ingest_archive_dir(spark: SparkSession, archive_root: str, run_table: str,
+                       out_dir: str | None = None, mode: str = "skip",
+                       as_of: str | None = None) -> DataFrame:
+    """Ingest log files straight from a directory tree into a new run table.
+
+    ``archive_root`` is read recursively with Spark's binaryFile source (files
+    are split across tasks by size); ``run_table`` is the stored run table. The
+    new table and the rejects are written to a fresh folder; ``mode`` is
+    'skip' (first path wins, stored hashes skipped) or 'overwrite'.
+    """
+    if mode not in ("skip", "overwrite"):
+        raise ValueError("mode must be 'skip' or 'overwrite'")
+    out = out_dir or shared_dir(spark, "ingest-dir")
+    parsed = stage(extract.parse_logs(read_archive(spark, archive_root)))
+    runs = spark.read.schema(RUN_SCHEMA).parquet(run_table)
+    jt = _job_time(spark, as_of)
+    extract.log_rejects(parsed).write.parquet(f"{out}/rejects")
+    records = parsed.where(F.col("reason").isNull())
+    change = ingest_ops.append_new_records if mode == "skip" else ingest_ops.upsert_records
+    return _write_table(change(records, runs, jt), f"{out}/test_record.parquet")

@@ -20,7 +20,7 @@ def read_archive(spark: SparkSession, root: str, recursive: bool = True,
     df = reader.load(root)
     return df.select(
         F.regexp_replace("path", r"^file:", "").alias("path"),
-        "modification_time",
+        F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
