@@ -6,7 +6,7 @@ bytes), so these jobs scan names, never contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.operators import catalog as cat
@@ -54,9 +54,14 @@ def missing_serials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_report(lines: DataFrame, path: str) -> None:
-    """Write (folder, n, line) rows as one text file per folder, lines in order."""
-    (lines.repartition("folder").sortWithinPartitions("folder", "n")
-     .select("folder", "line").write.partitionBy("folder").text(path))
+    """Write (folder, part, key, line) rows as text, one folder per report.
+
+    A global sort range-partitions the lines, so a very large folder spreads
+    over several consecutive tasks; its report is the concatenation of its part
+    files in name order.
+    """
+    (lines.orderBy("folder", "part", "key").select("folder", "line")
+     .write.partitionBy("folder").text(path))
 
 
 def folder_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,43 +85,42 @@ def folder_test_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                     F.col("best_result").alias("Result"), F.col("final_result").alias("Final Result")
                     ).write.partitionBy("folder").option("header", True).csv(f"{out}/attempt_summary")
 
-    head = yields.select("folder", F.explode(F.array(
-        F.struct(F.lit(0).alias("n"), F.lit("WiFi Yield Report").alias("line")),
-        F.struct(F.lit(1).alias("n"), F.concat(F.lit("Total Tests: "), F.col("total")).alias("line")),
-        F.struct(F.lit(2).alias("n"), F.format_string("PASS Count: %d, PASS Rate: %.2f%%", "pass",
-                                                      "pass_pct").alias("line")),
-        F.struct(F.lit(3).alias("n"), F.format_string(
-            "FAIL Count: %d, FAIL Rate: %.2f%%", F.col("fail") + F.col("terminated"),
-            "fail_or_terminated_pct").alias("line")),
-        F.struct(F.lit(4).alias("n"), F.format_string("(FAIL-only) Count: %d, Rate: %.2f%%", "fail",
-                                                      "fail_pct").alias("line")),
-        F.struct(F.lit(5).alias("n"), F.format_string("TERMINATED Count: %d, TERMINATED Rate: %.2f%%",
-                                                      "terminated", "terminated_pct").alias("line")),
-        F.struct(F.lit(6).alias("n"), F.lit("Retest Details (grouped by SN)").alias("line")),
-    )).alias("x")).select("folder", "x.n", "x.line")
+    def header(df: DataFrame, items) -> DataFrame:
+        rows = [F.struct(F.lit(i).alias("n"), line.alias("line")) for i, line in enumerate(items)]
+        return df.select("folder", F.explode(F.array(*rows)).alias("x")).select(
+            "folder", F.lit(0).alias("part"), F.lpad(F.col("x.n").cast("string"), 4, "0").alias("key"),
+            "x.line")
+
+    head = header(yields, [
+        F.lit("WiFi Yield Report"),
+        F.concat(F.lit("Total Tests: "), F.col("total")),
+        F.format_string("PASS Count: %d, PASS Rate: %.2f%%", "pass", "pass_pct"),
+        F.format_string("FAIL Count: %d, FAIL Rate: %.2f%%", F.col("fail") + F.col("terminated"),
+                        "fail_or_terminated_pct"),
+        F.format_string("(FAIL-only) Count: %d, Rate: %.2f%%", "fail", "fail_pct"),
+        F.format_string("TERMINATED Count: %d, TERMINATED Rate: %.2f%%", "terminated",
+                        "terminated_pct"),
+        F.lit("Retest Details (grouped by SN)"),
+    ])
     retests = cat.retest_history(catalog).select(
-        "folder", (F.lit(1000) + F.dense_rank().over(Window.partitionBy("folder").orderBy("sn"))
-                   ).alias("n"),
+        "folder", F.lit(1).alias("part"), F.col("sn").alias("key"),
         F.format_string("SN: %s, Attempts: %d, Retests: %d, Results: %s", "sn",
                         F.col("retests") + 1, "retests", "history").alias("line"))
     _text_report(head.unionByName(retests), f"{out}/yield_report")
 
     gaps = serials.missing_serial_ranges(catalog)
-    cont_head = ranges.select("folder", F.explode(F.array(
-        F.struct(F.lit(0).alias("n"), F.lit("SN Sequence Check").alias("line")),
-        F.struct(F.lit(1).alias("n"), F.format_string("Range (min~max numeric): %s ~ %s",
-                                                      "low", "high").alias("line")),
-        F.struct(F.lit(2).alias("n"), F.concat(F.lit("Present SN count (numeric): "),
-                                               F.col("present")).alias("line")),
-        F.struct(F.lit(3).alias("n"), F.concat(F.lit("Expected SN count: "),
-                                               F.col("expected")).alias("line")),
-        F.struct(F.lit(4).alias("n"), F.concat(F.lit("Missing SN count: "),
-                                               F.col("missing")).alias("line")),
-    )).alias("x")).select("folder", "x.n", "x.line")
-    gap_lines = gaps.select("folder", (F.lit(10).cast("decimal(38,0)") + F.col("range_start")).alias("n"),
-                            F.concat(F.lit("- "), F.col("label")).alias("line"))
-    _text_report(cont_head.select("folder", F.col("n").cast("decimal(38,0)").alias("n"), "line")
-                 .unionByName(gap_lines), f"{out}/sn_sequence_check")
+    cont_head = header(ranges, [
+        F.lit("SN Sequence Check"),
+        F.format_string("Range (min~max numeric): %s ~ %s", "low", "high"),
+        F.concat(F.lit("Present SN count (numeric): "), F.col("present")),
+        F.concat(F.lit("Expected SN count: "), F.col("expected")),
+        F.concat(F.lit("Missing SN count: "), F.col("missing")),
+    ])
+    gap_lines = gaps.select(
+        "folder", F.lit(1).alias("part"),
+        F.lpad(F.col("range_start").cast("string"), 40, "0").alias("key"),
+        F.concat(F.lit("- "), F.col("label")).alias("line"))
+    _text_report(cont_head.unionByName(gap_lines), f"{out}/sn_sequence_check")
 
     return yields.join(ranges.select("folder", "present", "expected", "missing"), "folder", "left") \
         .select("folder", "total", "pass", "fail", "terminated", "pass_pct", "present", "expected",
