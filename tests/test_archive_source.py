@@ -76,3 +76,16 @@ def test_file_stream_ingest_with_restart(spark, data_root, tmp_path):
     key = ["file_hash", "sn", "test_time", "avg_24g", "bt_result"]
     assert rows_of(got.select(*key)) == rows_of(want.select(*key))
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_empty_files_are_read(spark, tmp_path):
+    root = tmp_path / "arch" / "MODEL-A"
+    root.mkdir(parents=True)
+    # Made-up log names for the test; one file is empty, one holds a byte.
+    (root / "20260101_000000_1_AA_BB_PASS.txt").write_bytes(b"")
+    (root / "20260101_000001_2_AA_BB_FAIL.txt").write_bytes(b"x")
+    files = read_archive(spark, str(tmp_path / "arch"))
+    got = {r["path"].rsplit("/", 1)[-1]: r["length"] for r in files.collect()}
+    assert got == {"20260101_000000_1_AA_BB_PASS.txt": 0, "20260101_000001_2_AA_BB_FAIL.txt": 1}
+    parsed = {r["sn"]: r for r in extract.parse_logs(files).collect()}
+    assert parsed["1"]["reason"] is None and parsed["1"]["samples_24g"] == 0

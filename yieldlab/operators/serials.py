@@ -41,8 +41,7 @@ def folder_formats(tokens: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_entries"),
         F.min("number").alias("low"), F.max("number").alias("high"),
         F.min_by("sn", F.struct("number", "test_time", "sn")).alias("low_sn"),
-        F.max_by("sn", F.struct("number", -F.unix_micros(F.col("test_time").cast("timestamp")),
-                                F.col("sn"))).alias("_high_sn"),
+        F.min_by("sn", F.struct((-F.col("number")).alias("neg"), "test_time", "sn")).alias("_high_sn"),
         F.count_distinct("number").alias("present"),
         F.min("test_time").alias("first_run"), F.max("test_time").alias("last_run"),
         F.count_distinct("prefix").alias("_np"), F.min("prefix").alias("_p"),

@@ -77,7 +77,7 @@ FROM catalog GROUP BY folder, sn HAVING count(*) >= 2"""
 SERIAL_RANGE_SUMMARY_SQL = f"""WITH {CATALOG}, {TOKENS},
 lo AS (SELECT t.folder, arg_min(t.sn, (t.test_time, t.sn)) AS low_sn FROM tok t JOIN fmt USING (folder)
        WHERE t.number = fmt.low GROUP BY t.folder),
-hi AS (SELECT t.folder, arg_max(t.sn, (epoch_us(fmt.last_run) - epoch_us(t.test_time), t.sn)) AS high_sn
+hi AS (SELECT t.folder, arg_min(t.sn, (t.test_time, t.sn)) AS high_sn
        FROM tok t JOIN fmt USING (folder) WHERE t.number = fmt.high GROUP BY t.folder)
 SELECT folder, low, high, low_sn, high_sn, present, CAST(high - low + 1 AS DECIMAL(38,0)) AS expected,
   CAST(high - low + 1 - present AS DECIMAL(38,0)) AS missing, first_run, last_run

@@ -2,28 +2,56 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlab.schema import LOG_FILE_SCHEMA
+
+
+def _local_path(uri: str) -> str:
+    """Path as the binaryFile source reports it, without the local file scheme."""
+    text = unquote(uri)
+    for prefix in ("file://", "file:"):
+        if text.startswith(prefix):
+            return text[len(prefix):]
+    return text
+
 
 def read_archive(spark: SparkSession, root: str, recursive: bool = True,
-                 glob: str | None = None) -> DataFrame:
+                 glob: str | None = None, include_empty: bool = True) -> DataFrame:
     """Every file under ``root`` as (path, modification_time, length, content).
 
     Paths are returned without the ``file:`` scheme so they match stored paths.
     ``glob`` filters base names (for example ``*.[tT][xX][tT]``) before any file
-    is opened. Spark lists empty files but skips folders starting with ``_`` or ``.``.
+    is opened. Spark skips folders starting with ``_`` or ``.``.
+
+    The binaryFile source yields no row for an empty file, yet an empty log
+    with a good name is still a test run. With ``include_empty`` such files are
+    added back from the source's own file listing (which Spark keeps on the
+    driver to plan the scan) with empty content and no modification time.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return df.select(
+    raw = reader.load(root)
+    files = raw.select(
         F.regexp_replace("path", r"^file:", "").alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
+    if not include_empty:
+        return files
+    listed = [(_local_path(p),) for p in raw.inputFiles()]
+    if not listed:
+        return files
+    all_paths = spark.createDataFrame(listed, "path string")
+    empty = all_paths.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modification_time"),
+        F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    return files.unionByName(empty).select(*[f.name for f in LOG_FILE_SCHEMA.fields])
 
 
 def list_archive(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
