@@ -45,6 +45,7 @@ CASES = [
     (reports.browse_records, reports_sql.BROWSE_RECORDS_SQL),
     (reports.recent_failed_runs, reports_sql.RECENT_FAILED_RUNS_SQL),
     (reports.scope_records, reports_sql.SCOPE_RECORDS_SQL),
+    (reports.station_yield, reports_sql.STATION_YIELD_SQL),
     (desktop.scan_run_catalog, desktop_sql.SCAN_RUN_CATALOG_SQL),
     (desktop.latest_run_per_serial, desktop_sql.LATEST_RUN_PER_SERIAL_SQL),
     (desktop.batch_yield_report, desktop_sql.BATCH_YIELD_REPORT_SQL),

@@ -225,3 +225,29 @@ def recent_failed_runs(runs: DataFrame, start: str, end: str, limit: int = 100)
         "id", "test_time", "sn", "work_order", "product_model", "avg_24g", "avg_5g",
         "band_result_24g", "band_result_5g", "bt_result",
     ).orderBy(*newest_first()).limit(limit)
+
+
+# The first line of a station log names the test station, as in
+# "=== RF stress test v3.3.3  station QC-12 ===".
+STATION_RE = r"^[^\n]*?station\s+(\S+)"
+
+
+def station_yield(runs: DataFrame) -> DataFrame:
+    """Run-level yield and mean throughput per test station and product.
+
+    The station comes from the header line of the stored log; runs whose log
+    names no station form the group with a null station. Only the header is
+    matched (the pattern is anchored to the first line).
+    """
+    station = F.nullif(F.regexp_extract(F.col("raw_log"), STATION_RE, 1), F.lit(""))
+    agg = runs.groupBy(station.alias("station"), "product_model").agg(
+        F.count(F.lit(1)).alias("runs"),
+        _count_if(F.col("result")).alias("passed"),
+        exact_mean(F.col("avg_24g")).alias("avg_24g"),
+        exact_mean(F.col("avg_5g")).alias("avg_5g"),
+        F.min("test_time").alias("first_test"),
+        F.max("test_time").alias("last_test"),
+    )
+    return agg.select("station", "product_model", "runs", "passed",
+                      percent(F.col("passed"), F.col("runs")).alias("yield_pct"),
+                      "avg_24g", "avg_5g", "first_test", "last_test")

@@ -242,6 +242,11 @@ def scope_records(spark: SparkSession, data_dir: str, work_order: str | None = "
     return run_ops.scope_records(read_runs(spark, data_dir), work_order, product_model, start, end)
 
 
+def station_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-level yield and mean throughput per test station (from the log header) and product."""
+    return run_ops.station_yield(read_runs(spark, data_dir))
+
+
 def approx_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_units(read_runs(spark, data_dir))
 

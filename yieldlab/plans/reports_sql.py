@@ -52,8 +52,19 @@ RUN_COLUMNS_NO_LOG = (
     "source_file, created_at")
 
 
-def pct(a: str, b: str) -> str:
-    return f"coalesce(round(100.0 * ({a}) / nullif({b}, 0), 2), 0.0)"
+def pct(a: str, b: str, zero_when_empty: bool = True) -> str:
+    """``a`` as a percentage of ``b`` rounded half up to 2 decimals, in exact integer arithmetic."""
+    exact = f"CAST(((({a}) * 20000 + ({b})) // nullif(2 * ({b}), 0)) AS DOUBLE) / 100"
+    return f"coalesce({exact}, 0.0)" if zero_when_empty else exact
+
+
+def mean(col: str, scale: int = 2) -> str:
+    """Mean of non-null ``col`` rounded half away from zero, from an exact decimal sum."""
+    total = f"CAST(sum(CAST({col} AS DECIMAL(38,10))) * 10000000000 AS HUGEINT)"
+    n = f"nullif(count({col}), 0)"
+    unit = 10 ** scale
+    return (f"CAST(sign({total}) * ((abs({total}) * {2 * unit} + {n} * 10000000000) "
+            f"// (2 * {n} * 10000000000)) AS DOUBLE) / {unit}")
 
 
 LATEST_PER_UNIT_SQL = f"WITH {LATEST} SELECT * FROM latest"
@@ -72,8 +83,8 @@ SELECT count(i.sn) AS total_units,
   count(i.sn) FILTER (WHERE result) AS pass_units,
   count(i.sn) FILTER (WHERE NOT result) AS fail_units,
   count(i.sn) FILTER (WHERE {RETRIED}) AS retry_units,
-  coalesce(round(avg(avg_24g), 2), 0.0) AS avg_24g,
-  coalesce(round(avg(avg_5g), 2), 0.0) AS avg_5g,
+  coalesce({mean("avg_24g", 2)}, 0.0) AS avg_24g,
+  coalesce({mean("avg_5g", 2)}, 0.0) AS avg_5g,
   {pct("count(i.sn) FILTER (WHERE " + RETRIED + ")", "count(i.sn)")} AS retry_rate_pct,
   {pct("count(i.sn) FILTER (WHERE result)", "count(i.sn)")} AS yield_pct,
   any_value(win.ws) AS window_start, any_value(win.we) AS window_end
@@ -113,7 +124,7 @@ WITH {LATEST}, {WINDOW}
 SELECT work_order, product_model, min(test_time) AS start_time, max(test_time) AS end_time,
   count(*) AS total, count(*) FILTER (WHERE result) AS passed, count(*) FILTER (WHERE NOT result) AS failed,
   {pct("count(*) FILTER (WHERE result)", "count(*)")} AS yield_pct,
-  coalesce(round(avg(avg_24g), 2), 0.0) AS avg_24g, coalesce(round(avg(avg_5g), 2), 0.0) AS avg_5g,
+  coalesce({mean("avg_24g", 2)}, 0.0) AS avg_24g, coalesce({mean("avg_5g", 2)}, 0.0) AS avg_5g,
   {pct("count(*) FILTER (WHERE " + RETRIED + ")", "count(*)")} AS retry_rate_pct
 FROM inwin GROUP BY work_order, product_model
 """
@@ -160,8 +171,8 @@ SELECT (SELECT d FROM rfday) AS day,
 
 RF_THROUGHPUT_TREND_SQL = f"""
 WITH {LATEST}, {RF},
-agg AS (SELECT date_trunc('hour', test_time) AS bucket_time, round(avg(avg_24g), 2) AS a24,
-               round(avg(avg_5g), 2) AS a5 FROM rfunits GROUP BY 1)
+agg AS (SELECT date_trunc('hour', test_time) AS bucket_time, {mean("avg_24g", 2)} AS a24,
+               {mean("avg_5g", 2)} AS a5 FROM rfunits GROUP BY 1)
 SELECT hours.bucket_time, coalesce(a24, 0.0) AS avg_24g, coalesce(a5, 0.0) AS avg_5g
 FROM hours LEFT JOIN agg USING (bucket_time)
 """
@@ -222,7 +233,7 @@ WITH {LATEST},
 a AS (SELECT work_order, count(*) AS total, count(*) FILTER (WHERE result) AS passed,
         count(*) FILTER (WHERE NOT result) AS failed,
         {pct("count(*) FILTER (WHERE result)", "count(*)")} AS yield_pct,
-        round(avg(avg_24g), 2) AS avg_24g, round(avg(avg_5g), 2) AS avg_5g
+        {mean("avg_24g", 2)} AS avg_24g, {mean("avg_5g", 2)} AS avg_5g
       FROM latest GROUP BY work_order)
 SELECT *, CASE WHEN yield_pct >= 99.2 THEN 'NORMAL' WHEN yield_pct >= 98.5 THEN 'WARNING' ELSE 'ALARM' END AS alert_level,
   CASE WHEN yield_pct >= 99.2 THEN 'ok' WHEN yield_pct >= 98.5 THEN 'warn' ELSE 'err' END AS alert_tag
@@ -246,7 +257,7 @@ RUN_YIELD_BY_WORK_ORDER_SQL = f"""
 SELECT work_order, product_model, count(*) AS total_runs, count(*) FILTER (WHERE result) AS passed,
   count(*) FILTER (WHERE NOT result) AS failed,
   {pct("count(*) FILTER (WHERE result)", "count(*)")} AS yield_pct,
-  round(avg(avg_24g), 1) AS avg_24g, round(avg(avg_5g), 1) AS avg_5g,
+  {mean("avg_24g", 1)} AS avg_24g, {mean("avg_5g", 1)} AS avg_5g,
   {pct("count(*) FILTER (WHERE " + RUN_RETRIED + ")", "count(*)")} AS retry_rate_pct,
   min(test_time) AS first_test, max(test_time) AS last_test
 FROM test_record GROUP BY work_order, product_model
@@ -256,8 +267,8 @@ LAST_DAY = "test_time >= TIMESTAMP '2025-12-31 00:00:00' AND test_time < TIMESTA
 
 RUN_KPIS_SQL = f"""
 SELECT count(*) AS total_runs,
-  round(100.0 * count(*) FILTER (WHERE result) / nullif(count(*), 0), 2) AS yield_pct,
-  round(100.0 * count(*) FILTER (WHERE {RUN_RETRIED}) / nullif(count(*), 0), 2) AS retry_rate_pct
+  {pct("count(*) FILTER (WHERE result)", "count(*)", False)} AS yield_pct,
+  {pct("count(*) FILTER (WHERE " + RUN_RETRIED + ")", "count(*)", False)} AS retry_rate_pct
 FROM test_record WHERE {LAST_DAY}
 """
 
@@ -344,3 +355,13 @@ SELECT {RUN_COLUMNS_NO_LOG} FROM test_record
 WHERE test_time >= TIMESTAMP '2025-10-01' AND test_time < TIMESTAMP '2026-01-01'
   AND product_model = 'RX-410' AND (work_order IS NULL OR work_order = '')
 """
+
+STATION_YIELD_SQL = f"""
+WITH s AS (SELECT *, nullif(regexp_extract(raw_log, '^[^\\n]*?station\\s+(\\S+)', 1), '') AS station
+           FROM test_record)
+SELECT station, product_model, count(*) AS runs, count(*) FILTER (WHERE result) AS passed,
+  {pct("count(*) FILTER (WHERE result)", "count(*)")} AS yield_pct,
+  {mean("avg_24g", 2)} AS avg_24g, {mean("avg_5g", 2)} AS avg_5g,
+  min(test_time) AS first_test, max(test_time) AS last_test
+FROM s GROUP BY station, product_model
+"""
