@@ -82,3 +82,15 @@ def test_unit_properties(spark, rows):
     assert s["pass_units"] + s["fail_units"] == s["total_units"]
     spread = latest_per_unit(runs.repartition(7))
     assert sorted(map(tuple, units.collect())) == sorted(map(tuple, spread.collect()))
+
+
+def test_mean_ties_round_half_up(spark):
+    from yieldlab.operators import quality
+    runs = _runs(spark, [
+        dict(id=1, sn="A", work_order="W", test_time=_t(3, 8), result=True, avg_24g=95.43, avg_5g=1.0),
+        dict(id=2, sn="B", work_order="W", test_time=_t(3, 9), result=True, avg_24g=95.44, avg_5g=2.0),
+    ])
+    card = quality.work_order_scorecard(latest_per_unit(runs)).collect()[0]
+    assert (card["avg_24g"], card["avg_5g"]) == (95.44, 1.5)
+    by_wo = run_ops.run_yield_by_work_order(runs).collect()[0]
+    assert (by_wo["avg_24g"], by_wo["avg_5g"]) == (95.4, 1.5)
