@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from yieldlab.functions.classify import unit_retried
 from yieldlab.functions.rounding import exact_mean, percent
 from yieldlab.operators.windows import (
-    day_start,
     hour_start,
     in_window,
     month_start,
@@ -187,15 +186,3 @@ def monthly_yield_trend(units: DataFrame, year: int) -> DataFrame:
         percent(F.coalesce("p", F.lit(0)), F.coalesce("n", F.lit(0))).alias("yield_pct"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("total_units"),
     ).orderBy("bucket_time")
-
-
-def day_hour_spine(days: DataFrame) -> DataFrame:
-    """(day, hour) rows for hours 0-23 of every day in ``days``."""
-    return days.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-
-
-__all__ = [
-    "available_years", "daily_yield_history", "day_hour_spine", "day_start", "hourly_yield_trend",
-    "monthly_yield_trend", "pass_fail_split", "product_summary", "throughput_histogram",
-    "work_order_summary", "yield_summary",
-]
