@@ -56,3 +56,54 @@ def test_plan_overwrite_brute_force(spark, data_root):
             expected[r["path"]] = "would_overwrite" if r["file_hash"] in stored else "would_insert"
     got = {r["path"]: r["action"] for r in ingest.plan_ingest(spark, d, mode="overwrite").collect()}
     assert got == expected
+
+
+def test_upsert_matches_brute_force(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.01"
+    recs = {r["path"]: r for r in ingest.extract_run_records(spark, d).select(
+        "path", "file_hash", "sn").collect()}
+    stored = {r["file_hash"]: r["id"] for r in spark.read.parquet(
+        f"{d}/test_record.parquet").select("file_hash", "id").collect()}
+    base = max(stored.values())
+    last = {}
+    for path in sorted(recs):
+        last[recs[path]["file_hash"]] = path
+    inserted = sorted(p for h, p in last.items() if h not in stored)
+    expected = {stored[h]: recs[p]["sn"] for h, p in last.items() if h in stored}
+    expected.update({base + i: recs[p]["sn"] for i, p in enumerate(inserted, start=1)})
+    table = ingest.ingest_logs_upsert(spark, d, out_dir=str(tmp_path / "u"))
+    touched = table.where(F.col("created_at") == F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    assert {r["id"]: r["sn"] for r in touched.collect()} == expected
+    assert table.count() == len(stored) + len(inserted)
+
+
+def test_upload_logs_match_brute_force(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.1"
+    parsed = {r["path"]: r for r in ingest.parsed_archive(spark, d).select(
+        "path", "reason", "file_hash").collect()}
+    stored = {r[0] for r in spark.read.parquet(f"{d}/test_record.parquet").select("file_hash").collect()}
+    pending = {r["path"]: r["folder"] for r in ingest.pending_files(spark, d).collect()}
+    base = spark.read.parquet(f"{d}/test_record.parquet").agg(F.max("id")).collect()[0][0]
+    seen, status, new_ids = set(stored), {}, {}
+    for path in sorted(pending):
+        r = parsed[path]
+        if r["reason"] is not None:
+            status[path] = "error"
+        elif r["file_hash"] in seen:
+            status[path] = "duplicate"
+        else:
+            seen.add(r["file_hash"])
+            status[path] = "inserted"
+            new_ids[path] = base + len(new_ids) + 1
+    got = ingest.resumable_upload(spark, d, out_dir=str(tmp_path / "r")).collect()
+    by_folder = {}
+    for path in sorted(pending):
+        by_folder.setdefault(pending[path], []).append(path)
+    expected = set()
+    for folder, paths in by_folder.items():
+        for i, path in enumerate(paths, start=1):
+            msg = f"record_id={new_ids[path]}" if path in new_ids else None
+            expected.add((folder, i, path.rsplit("/", 1)[-1], status[path], msg))
+    actual = {(r["folder"], r["row_index"], r["file_name"], r["status"],
+               r["message"] if r["status"] == "inserted" else None) for r in got}
+    assert actual == expected
