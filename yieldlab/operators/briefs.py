@@ -33,12 +33,12 @@ def work_order_briefs(scorecard: DataFrame, fails_text: DataFrame) -> DataFrame:
     ft = F.coalesce(F.col("fails_text"), F.lit(""))
 
     def num(c: str):
-        return F.coalesce(F.format_number(F.col(c), 2), F.lit("n/a"))
+        return F.coalesce(F.format_string("%.2f", F.col(c)), F.lit("n/a"))
 
     def brief(lang: str):
         shown = F.when(ft == "", F.lit(NO_FAILURES[lang])).otherwise(ft)
         return F.format_string(TEMPLATES[lang], F.coalesce(F.col("work_order"), F.lit("(none)")),
-                               "total", "passed", "failed", F.format_number(F.col("yield_pct"), 2),
+                               "total", "passed", "failed", num("yield_pct"),
                                num("avg_24g"), num("avg_5g"), F.col("alert_level"), shown)
 
     text = F.when(F.col("lang") == "en", brief("en")).otherwise(brief("zh"))
