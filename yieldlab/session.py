@@ -20,12 +20,22 @@ def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
 
 
 def recommended_conf() -> dict[str, str]:
-    """Settings the jobs are designed for: UTC session clock, AQE with skew handling."""
+    """Settings the jobs are designed for.
+
+    - UTC session clock, so day and hour buckets of zone-less times are stable.
+    - Adaptive execution with skew handling and partition coalescing.
+    - Log archives are millions of ~10 KB files: a 64 KB open cost lets each
+      read task pack about two thousand files into its 128 MB split instead of
+      the 32 that Spark's 4 MB default allows.
+    """
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.files.openCostInBytes": "65536",
         "spark.sql.ansi.enabled": "true",
     }
 
