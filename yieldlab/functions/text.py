@@ -65,14 +65,33 @@ def section_of(line: Column) -> Column:
             .otherwise(0))
 
 
+# The same line breaks one by one, for cheap byte searches before the regex.
+_EXTRA_BREAK_CHARS = ["\u000b", "\u000c", "\u001c", "\u001d", "\u001e", "\u0085", "\u2028",
+                      "\u2029"]
+
+
 def split_lines(text: Column) -> Column:
-    """Lines of cleaned log text, split on LF and the other Unicode line breaks."""
-    return F.split(F.regexp_replace(text, EXTRA_LINE_BREAKS, "\n"), "\n")
+    """Lines of cleaned log text, split on LF and the other Unicode line breaks.
+
+    The rare extra breaks are found with byte searches first, so most logs skip
+    the regex replacement.
+    """
+    normalised = F.when(contains_any(text, _EXTRA_BREAK_CHARS),
+                        F.regexp_replace(text, EXTRA_LINE_BREAKS, "\n")).otherwise(text)
+    return F.split(normalised, "\n")
 
 
 def section_codes(lines: Column) -> Column:
-    """One digit per line: the section the line opens (1, 2, 3) or 0, as a string."""
-    return F.array_join(F.transform(lines, lambda l: section_of(l).cast("string")), "")
+    """One digit per line: the section the line opens (1, 2, 3) or 0, as a string.
+
+    Every marker holds "Test", "Bluetooth" or a byte pair of the any-case
+    Bluetooth markers, so other lines are labelled 0 after those few searches.
+    """
+    def code(line: Column) -> Column:
+        maybe = contains_any(line, ["Test", "Bluetooth", *_BT_ANY_CASE_HINTS])
+        return F.when(maybe, section_of(line).cast("string")).otherwise(F.lit("0"))
+
+    return F.array_join(F.transform(lines, code), "")
 
 
 def section_labels(codes: Column) -> tuple[Column, Column]:

@@ -28,7 +28,6 @@ from yieldlab.functions.text import (
     SECTION_24G,
     SECTION_5G,
     SECTION_BT,
-    decode_and_clean,
     labelled_lines,
     lines_of,
     section_codes,
@@ -248,14 +247,22 @@ def spread_small_input(files: DataFrame) -> DataFrame:
 def _sections(files: DataFrame) -> DataFrame:
     """Identity, cleaned text and hash per file, with per-line section labels (``_zip``)."""
     ided = identify(files)
-    text, nuls = decode_and_clean(F.col("content"))
     good_name = F.col("_reason").isNull()
-    parsed = ided.select(
+    hashed = ided.withColumn("file_hash", F.when(good_name, F.sha2(F.col("content"), 256)))
+    decoded = _once(hashed, F.when(good_name, F.make_valid_utf8(F.col("content").cast("string"))),
+                    "_dec").drop("content")
+    dec = F.col("_dec")
+    lf = _once(decoded, F.when(dec.contains("\r"), F.regexp_replace(dec, "\r\n?", "\n"))
+               .otherwise(dec), "_lf").drop("_dec")
+    text = F.col("_lf")
+    has_nul = text.contains("\u0000")
+    stripped = F.replace(text, F.lit("\u0000"), F.lit(""))
+    parsed = lf.select(
         "*",
-        F.when(good_name, text).alias("raw_log"),
-        F.when(good_name, nuls).alias("sanitized_nul_bytes"),
-        F.when(good_name, F.sha2(F.col("content"), 256)).alias("file_hash"),
-    ).drop("content")
+        F.when(has_nul, stripped).otherwise(text).alias("raw_log"),
+        F.when(has_nul, F.length(text) - F.length(stripped)).otherwise(
+            F.when(text.isNotNull(), F.lit(0))).cast("int").alias("sanitized_nul_bytes"),
+    ).drop("_lf")
     with_lines = _once(parsed, split_lines(F.col("raw_log")), "_lines")
     with_codes = _once(with_lines, section_codes(F.col("_lines")), "_codes")
     lead, labels = section_labels(F.col("_codes"))
