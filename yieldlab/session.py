@@ -22,6 +22,7 @@ def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for.
 
+    - No web UI: batch jobs report through logs and event logs instead.
     - UTC session clock, so day and hour buckets of zone-less times are stable.
     - Adaptive execution with skew handling and partition coalescing.
     - Log archives are millions of ~10 KB files: a 64 KB open cost lets each
@@ -29,6 +30,7 @@ def recommended_conf() -> dict[str, str]:
       the 32 that Spark's 4 MB default allows.
     """
     return {
+        "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
