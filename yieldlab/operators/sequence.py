@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldlab.session import stage
+
 # Bits of monotonically_increasing_id() that hold the record number within a partition.
 _LOW_BITS = 33
 
@@ -23,9 +25,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
     """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group.
 
     ``order_by`` together with ``partition_by`` must identify rows uniquely so the
-    numbering is deterministic when a task is recomputed. The range shuffle has a
-    fixed partition count, so adaptive execution does not merge its partitions
-    and all readers see the same slices.
+    numbering is deterministic. The numbered slices are checkpointed once (in
+    the shared checkpoint folder), so the offset table and the rows always come
+    from the same slicing and a lost executor does not re-slice the data.
     """
     spark = df.sparkSession
     keys = [*partition_by, *order_by]
@@ -35,6 +37,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
               .withColumn("_mid", F.monotonically_increasing_id()))
     sliced = sliced.select("*", F.shiftright("_mid", _LOW_BITS).alias("_slice"),
                            F.col("_mid").bitwiseAND(F.lit(mask)).alias("_pos")).drop("_mid")
+    # The slices come from sampled range bounds; both readers below (per-slice
+    # counts and the rows) must see the same slices, so they are materialised
+    # once rather than recomputed per branch.
+    sliced = stage(sliced)
     group_cols = [F.col(c) for c in partition_by]
     counts = sliced.groupBy("_slice", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
