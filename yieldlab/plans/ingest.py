@@ -111,7 +111,13 @@ def _job_time(spark: SparkSession, as_of: str | None) -> Column:
 
 
 def _write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
+    """Write a table to a fresh folder and read it back.
+
+    Run tables are sorted by test_time inside each written file, so Parquet
+    row-group statistics let time-window reports skip most of a file.
+    """
+    out = df.sortWithinPartitions("test_time") if "test_time" in df.columns else df
+    out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
