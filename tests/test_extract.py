@@ -124,3 +124,16 @@ def test_no_python_udf_in_plan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "Exchange" not in plan
     assert F is not None
+
+
+def test_sectionize_golden_log(spark):
+    path = "/d/M/" + NAME
+    rows = extract.sectionize_logs(_files(spark, [(path, GOLDEN.encode())])).orderBy("pos").collect()
+    lines = GOLDEN.splitlines()
+    assert [r["pos"] for r in rows][:len(lines)] == list(range(1, len(lines) + 1))
+    assert [r["line"] for r in rows][:len(lines)] == lines
+    sections = [r["section"] for r in rows]
+    assert sections[0] is None
+    assert sections[1:12] == ["2.4G"] * 11
+    assert sections[12:18] == ["5G"] * 6
+    assert all(s == "Bluetooth" for s in sections[18:len(lines)])
