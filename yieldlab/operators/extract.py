@@ -238,10 +238,12 @@ def spread_small_input(files: DataFrame) -> DataFrame:
     Parquet row group would otherwise run in a single task. Large archives
     already have more splits than cores and are never shuffled here.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        return files
+    return files.repartition(cores) if splits < cores else files
 
 
 def _sections(files: DataFrame) -> DataFrame:
