@@ -128,10 +128,14 @@ def jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80, leaders:
     links, groups, turn = None, None, 0
     while not entries.isEmpty():
         turn += 1
-        # First one leader a key. Then every holder of a small key leads, and ``leaders`` of a large one.
-        salt: Column = F.lit(0) if turn == 1 else F.when(F.col("holders") <= leaders, F.col("id")).otherwise(
-            F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders)))
-        chosen = stage(entries.groupBy("key", salt.alias("salt"))
+        # First one leader a key, then a few. What they leave apart from the key's largest group leads
+        # next: all such holders of a small key, ``leaders`` of a large one.
+        salt: Column = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit({1: 1, 2: 8}.get(turn, leaders)))
+        apart = entries
+        if turn > 2:
+            salt = F.when(F.col("holders") <= leaders, F.col("id")).otherwise(salt)
+            apart = entries.where("component <> largest")
+        chosen = stage(apart.groupBy("key", salt.alias("salt"))
                        .agg(F.min(F.struct(F.xxhash64("id"), "id", "size", "component")).alias("lead"))
                        .select("key", F.col("lead.id").alias("a"), F.col("lead.size").alias("a_size"),
                                F.col("lead.component").alias("a_component")))
@@ -144,11 +148,11 @@ def jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80, leaders:
         groups = stage(connected_components(links))
         # Leaders have met every other holder of their key; keys within one group have nothing left to tell.
         rest = (entries.join(chosen.select("key", F.col("a").alias("id")), ["key", "id"], "left_anti")
-                .drop("component", "holders").join(groups, "id", "left")
+                .drop("component", "holders", "largest").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
         open_keys = (rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.count("*").alias("holders"))
-                     .where("low <> high").select("key", "holders"))
+                                                 F.count("*").alias("holders"), F.mode("component", True).alias("largest"))
+                     .where("low <> high").select("key", "holders", "largest"))
         entries = stage(rest.join(open_keys, "key"))
     heads = same.select("print", "size", "first")
     if groups is not None:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlab.llm.hosts import judge_urls
 from yieldlab.llm.jaccard import jaccard_groups
 from yieldlab.llm.packing import pack_documents
 from yieldlab.llm.personal import tag_personal, train_field
@@ -14,9 +15,17 @@ from yieldlab.llm.repeats import remove_repeats
 from yieldlab.llm.spans import KINDS
 from yieldlab.llm.tokens import encode_documents
 from yieldlab.llm.toxicity import score_toxicity, train_toxicity
+from yieldlab.llm.vectors import similar_vectors
 from yieldlab.sources.tables import table_path
 
 TOXIC_FROM = 0.7
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -74,3 +83,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur twice."""
     left = remove_repeats(read(spark, data_dir, "documents"), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its url, else by what links say about its host."""
+    return judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups among all embeddings at a cosine of 0.95 or more."""
+    return similar_vectors(read(spark, data_dir, "embeddings"))
