@@ -12,6 +12,7 @@ from yieldlab.llm.jaccard import jaccard_groups
 from yieldlab.llm.packing import pack_documents
 from yieldlab.llm.personal import tag_personal, train_field
 from yieldlab.llm.repeats import remove_repeats
+from yieldlab.llm.search import search
 from yieldlab.llm.spans import KINDS
 from yieldlab.llm.tokens import encode_documents
 from yieldlab.llm.toxicity import score_toxicity, train_toxicity
@@ -93,3 +94,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups among all embeddings at a cosine of 0.95 or more."""
     return similar_vectors(read(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every twentieth benchmark item, searched among all documents."""
+    items = read(spark, data_dir, "benchmark").where("item_id % 20 = 0")
+    return search(read(spark, data_dir, "documents"), items.select(F.col("item_id").alias("query_id"), "text"))
