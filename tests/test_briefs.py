@@ -24,3 +24,15 @@ def test_briefs_contain_scorecard(spark, data_root):
                 assert f"{avg:.2f}" in b["brief"]
         if b["work_order"] is not None:
             assert b["work_order"] in b["brief"]
+
+
+def test_missing_mean_is_spelled_out(spark):
+    from yieldlab.operators.briefs import work_order_briefs
+
+    card = spark.createDataFrame(
+        [("W1", 2, 1, 1, 50.0, None, 400.0, "ok")],
+        "work_order string, total int, passed int, failed int, yield_pct double, avg_24g double, avg_5g double, "
+        "alert_level string")
+    none = spark.createDataFrame([], "work_order string, fails_text string")
+    brief = {r["lang"]: r["brief"] for r in work_order_briefs(card, none).collect()}
+    assert "2.4G n/a Mbit/s, 5G 400.00 Mbit/s" in brief["en"]

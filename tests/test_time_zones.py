@@ -22,3 +22,19 @@ def test_same_answer_in_any_zone(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
+
+
+def test_name_times_ignore_summer_time(spark):
+    from pyspark.sql import functions as F
+
+    from yieldlab.functions.names import name_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # 02:30 does not exist on this day in Berlin, and 30 February exists nowhere.
+        times = spark.createDataFrame([("20250330", "023000"), ("20250230", "010000")], "d string, t string")
+        got = [r[0] for r in times.select(name_timestamp(F.col("d"), F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2025-03-30 02:30:00", None]

@@ -36,10 +36,13 @@ def is_txt(name: Column) -> Column:
 
 
 def name_timestamp(date_digits: Column, time_digits: Column) -> Column:
-    """Timestamp from YYYYMMDD and HHMMSS digits; null for impossible dates."""
-    return F.try_to_timestamp(F.concat(date_digits, time_digits), F.lit("yyyyMMddHHmmss")).cast(
-        "timestamp_ntz"
-    )
+    """Timestamp from YYYYMMDD and HHMMSS digits, in no zone; null for impossible dates."""
+    def part(digits: Column, start: int, length: int) -> Column:
+        return F.substring(digits, start, length).try_cast("int")
+
+    return F.try_make_timestamp_ntz(
+        part(date_digits, 1, 4), part(date_digits, 5, 2), part(date_digits, 7, 2),
+        part(time_digits, 1, 2), part(time_digits, 3, 2), part(time_digits, 5, 2))
 
 
 def lineage(path: Column) -> tuple[Column, Column]:

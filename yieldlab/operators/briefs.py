@@ -33,7 +33,7 @@ def work_order_briefs(scorecard: DataFrame, fails_text: DataFrame) -> DataFrame:
     ft = F.coalesce(F.col("fails_text"), F.lit(""))
 
     def num(c: str):
-        return F.coalesce(F.format_string("%.2f", F.col(c)), F.lit("n/a"))
+        return F.when(F.col(c).isNull(), "n/a").otherwise(F.format_string("%.2f", F.col(c)))
 
     def brief(lang: str):
         shown = F.when(ft == "", F.lit(NO_FAILURES[lang])).otherwise(ft)

@@ -231,21 +231,6 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_input(files: DataFrame) -> DataFrame:
-    """Spread an archive scan over all cores when it has fewer splits than cores.
-
-    Parsing costs milliseconds of CPU per file, so a small archive stored as one
-    Parquet row group would otherwise run in a single task. Large archives
-    already have more splits than cores and are never shuffled here.
-    """
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:
-        return files
-    return files.repartition(cores) if splits < cores else files
-
-
 def _sections(files: DataFrame) -> DataFrame:
     """Identity, cleaned text and hash per file, with per-line section labels (``_zip``)."""
     ided = identify(files)
@@ -299,7 +284,7 @@ def parse_logs(files: DataFrame) -> DataFrame:
     good file; 'extension', 'name', 'date' or 'interval'), the five warning flags
     and ``sanitized_nul_bytes``. Content is only parsed for names that fit.
     """
-    zipped = _sections(spread_small_input(files)).drop("_lines", "_lab")
+    zipped = _sections(files).drop("_lines", "_lab")
     sectioned = _once(zipped, F.struct(
         lines_of(F.col("_zip"), SECTION_24G).alias("b24"),
         lines_of(F.col("_zip"), SECTION_5G).alias("b5"),

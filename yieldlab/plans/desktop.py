@@ -92,34 +92,27 @@ def folder_test_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "x.line")
 
     head = header(yields, [
-        F.lit("WiFi Yield Report"),
-        F.concat(F.lit("Total Tests: "), F.col("total")),
-        F.format_string("PASS Count: %d, PASS Rate: %.2f%%", "pass", "pass_pct"),
-        F.format_string("FAIL Count: %d, FAIL Rate: %.2f%%", F.col("fail") + F.col("terminated"),
-                        "fail_or_terminated_pct"),
-        F.format_string("(FAIL-only) Count: %d, Rate: %.2f%%", "fail", "fail_pct"),
-        F.format_string("TERMINATED Count: %d, TERMINATED Rate: %.2f%%", "terminated",
-                        "terminated_pct"),
-        F.lit("Retest Details (grouped by SN)"),
+        F.format_string("%d units tested (newest run of each)", "total"),
+        F.format_string("  passed      %d (%.2f%%)", "pass", "pass_pct"),
+        F.format_string("  failed      %d (%.2f%%)", "fail", "fail_pct"),
+        F.format_string("  terminated  %d (%.2f%%)", "terminated", "terminated_pct"),
+        F.lit("Units tested more than once, runs from first to last:"),
     ])
     retests = cat.retest_history(catalog).select(
         "folder", F.lit(1).alias("part"), F.col("sn").alias("key"),
-        F.format_string("SN: %s, Attempts: %d, Retests: %d, Results: %s", "sn",
-                        F.col("retests") + 1, "retests", "history").alias("line"))
+        F.format_string("  %s  %s", "sn", "history").alias("line"))
     _text_report(head.unionByName(retests), f"{out}/yield_report")
 
     gaps = serials.missing_serial_ranges(catalog)
     cont_head = header(ranges, [
-        F.lit("SN Sequence Check"),
-        F.format_string("Range (min~max numeric): %s ~ %s", "low", "high"),
-        F.concat(F.lit("Present SN count (numeric): "), F.col("present")),
-        F.concat(F.lit("Expected SN count: "), F.col("expected")),
-        F.concat(F.lit("Missing SN count: "), F.col("missing")),
+        F.format_string("Serials from %s to %s", F.col("low").cast("string"), F.col("high").cast("string")),
+        F.format_string("  %s of %s were tested, %s were not:", F.col("present").cast("string"),
+                        F.col("expected").cast("string"), F.col("missing").cast("string")),
     ])
     gap_lines = gaps.select(
         "folder", F.lit(1).alias("part"),
         F.lpad(F.col("range_start").cast("string"), 40, "0").alias("key"),
-        F.concat(F.lit("- "), F.col("label")).alias("line"))
+        F.concat(F.lit("  "), F.col("label")).alias("line"))
     _text_report(cont_head.unionByName(gap_lines), f"{out}/sn_sequence_check")
 
     return yields.join(ranges.select("folder", "present", "expected", "missing"), "folder", "left") \
