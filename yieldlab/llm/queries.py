@@ -70,7 +70,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tag_personal(read(spark, data_dir, "documents"), train_field())
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     return tagged.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"),
                          listed("spans").alias("spans"))
 
