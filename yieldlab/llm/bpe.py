@@ -16,10 +16,12 @@ removals older than itself instead of repeating them.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import regex
 from tokenizers import normalizers
@@ -57,39 +59,31 @@ class _Remembered(dict):
 class MergeAutomaton:
     """The automaton of ranked merge rules ``(u, v, w)``; tokens are numbers below 65536.
 
-    ``symbols`` are the single-symbol tokens. All labels also stand in a tree by
-    the symbols they spell, so that a word is read once from each position.
+    ``symbols`` gives the character of every single-symbol token. The spellings of
+    all labels are compiled into one string matcher, which lists every label that
+    a word contains in a single pass.
     """
 
-    def __init__(self, symbols: list[int], merges: list[tuple[int, int, int]]) -> None:
+    def __init__(self, symbols: dict[int, str], merges: list[tuple[int, int, int]]) -> None:
         self.removed: dict[int, int] = {}
         self.left: dict[int, Spine] = {t: [(t, _NEVER)] for t in symbols}
         self.right: dict[int, Spine] = dict(self.left)
-        self.spelling: dict[int, tuple[int, ...]] = {t: (t,) for t in symbols}
-        self._steps: dict[int, int] = {}
-        self._label: list[int] = [-1]
-        for t in symbols:
-            self._spell(t)
+        self.spelling: dict[int, str] = dict(symbols)
         for rank, (u, v, w) in enumerate(merges):
             self._add_gadget(rank, u, v, w)
-        self._arcs = _Remembered(lambda pair: self.has_arc(pair >> 16, pair & 0xFFFF), 300_000)
+        self._labels = ahocorasick.Automaton()
+        for token, spelled in self.spelling.items():
+            self._labels.add_word(spelled, (token, len(spelled)))
+        self._labels.make_automaton()
+        self._arcs = _Remembered(lambda pair: self.has_arc(pair >> 16, pair & 0xFFFF), 1_000_000)
 
     def _add_gadget(self, rank: int, u: int, v: int, w: int) -> None:
         if w not in self.left and u in self.left and v in self.left and self.has_arc(u, v):
             self.left[w] = [(w, _NEVER), *((t, min(rank, end)) for t, end in self.left[u])]
             self.right[w] = [(w, _NEVER), *((t, min(rank, end)) for t, end in self.right[v])]
             self.spelling[w] = self.spelling[u] + self.spelling[v]
-            self._spell(w)
         self.removed.setdefault(u << 16 | v, rank)
 
-    def _spell(self, token: int) -> None:
-        node = 0
-        for symbol in self.spelling[token]:
-            node = self._steps.setdefault(node << 16 | symbol, len(self._label))
-            if node == len(self._label):
-                self._label.append(-1)
-        self._label[node] = token
-
     def has_arc(self, token: int, following: int) -> bool:
         """Whether the state after ``token`` has an arc ``following``."""
         for a, a_end in self.right[token]:
@@ -99,27 +93,20 @@ class MergeAutomaton:
                     return False
         return True
 
-    def path(self, symbols: list[int]) -> list[int]:
-        """The labels of the one accepted path that spells ``symbols``.
+    def path(self, word: str) -> list[int]:
+        """The labels of the one accepted path that spells ``word``.
 
         Every prefix has one such path as well, so one last label per position is enough.
         """
-        follow, label, arcs, n = self._steps.get, self._label, self._arcs, len(symbols)
-        last = [-1] * (n + 1)
-        for i in range(n):
-            before, node = last[i] << 16, 0
-            for k in range(i, n):
-                node = follow(node << 16 | symbols[k])
-                if node is None:
-                    break
-                if last[k + 1] < 0:
-                    token = label[node]
-                    if token >= 0 and (not i or arcs[before | token]):
-                        last[k + 1] = token
+        arcs, n = self._arcs, len(word)
+        last = [-1] * n
+        for end, (token, size) in self._labels.iter(word):
+            if last[end] < 0 and (size > end or arcs[last[end - size] << 16 | token]):
+                last[end] = token
         out = []
         while n:
-            out.append(last[n])
-            n -= len(self.spelling[last[n]])
+            out.append(last[n - 1])
+            n -= len(self.spelling[out[-1]])
         return out[::-1]
 
 
@@ -140,9 +127,10 @@ class BpeTokenizer:
         ids = self.vocabulary
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         symbols = _byte_symbols()
-        self._inner = [ids[symbols[b]] for b in range(256)]
-        self._final = [ids[symbols[b] + self.suffix] for b in range(256)]
-        self.automaton = MergeAutomaton(self._inner + self._final, [(ids[u], ids[v], ids[u + v]) for u, v in merges])
+        # In words, a character below 256 is a byte, and one from there on a word's last byte.
+        inner = {ids[symbols[b]]: chr(b) for b in range(256)}
+        final = {ids[symbols[b] + self.suffix]: chr(256 + b) for b in range(256)}
+        self.automaton = MergeAutomaton(inner | final, [(ids[u], ids[v], ids[u + v]) for u, v in merges])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -157,12 +145,13 @@ class BpeTokenizer:
     def encode_word(self, word: str) -> bytes:
         """Ids of one pre-split word as little-endian unsigned 32-bit integers."""
         raw = word.encode("utf-8")
-        symbols = [self._inner[b] for b in raw[:-1]]
-        symbols.append(self._final[raw[-1]])
-        return np.array(self.automaton.path(symbols), "<u4").tobytes()
+        path = self.automaton.path(raw[:-1].decode("latin-1") + chr(256 + raw[-1]))
+        return struct.pack(f"<{len(path)}I", *path)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if _NEWER_LETTERS.search(chunk):
+        if chunk.isascii():
+            chunk = chunk.lower()
+        elif _NEWER_LETTERS.search(chunk):
             chunk = self._normalize(chunk)
         else:
             chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
