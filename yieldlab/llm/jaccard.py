@@ -128,11 +128,11 @@ def jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80, leaders:
     links, groups, turn = None, None, 0
     while not entries.isEmpty():
         turn += 1
-        # First one leader a key, then a few. What they leave apart from the key's largest group leads
-        # next: all such holders of a small key, ``leaders`` of a large one.
+        # First one leader a key. What it leaves apart from the key's largest group leads next:
+        # all such holders of a small key, a few of a large one and then up to ``leaders``.
         salt: Column = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit({1: 1, 2: 8}.get(turn, leaders)))
         apart = entries
-        if turn > 2:
+        if turn > 1:
             salt = F.when(F.col("holders") <= leaders, F.col("id")).otherwise(salt)
             apart = entries.where("component <> largest")
         chosen = stage(apart.groupBy("key", salt.alias("salt"))
@@ -144,8 +144,9 @@ def jaccard_groups(documents: DataFrame, n: int = 5, percent: int = 80, leaders:
         pairs = stage(entries.join(chosen, "key").where(near)
                       .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
         found = stage(_linked(pairs, sets, percent))
-        links = found if links is None else stage(links.union(found))
-        groups = stage(connected_components(links))
+        links = found if links is None else links.union(found)
+        if groups is None or not found.isEmpty():
+            groups = stage(connected_components(links))
         # Leaders have met every other holder of their key; keys within one group have nothing left to tell.
         rest = (entries.join(chosen.select("key", F.col("a").alias("id")), ["key", "id"], "left_anti")
                 .drop("component", "holders", "largest").join(groups, "id", "left")
