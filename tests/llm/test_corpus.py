@@ -133,6 +133,18 @@ def test_toxicity_learns_words_it_has_seen(spark):
     assert sum((scores[i] >= 0.7) == (i % 4 == 0) for i in range(200, 400)) >= 190
 
 
+def test_toxicity_does_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 12) + " zzyzx" * (i % 4 == 0) for i in range(40)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int")
+    whole, spread = (train_toxicity(t, labels) for t in (table.coalesce(1), table.repartition(40, "doc_id")))
+    assert len(whole.slots) and whole.slots.tolist() == spread.slots.tolist()
+    assert np.allclose(whole.weights, spread.weights) and np.isclose(whole.intercept, spread.intercept)
+    apart = spark.createDataFrame([(0, "abc"), (1, "xyz")], "doc_id long, text string")
+    assert len(train_toxicity(apart, labels.where("doc_id < 2")).slots) == 0
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((120, 32))

@@ -68,7 +68,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"]):
             counts[toxic][np.unique(ngram_slots(text.as_py()))] += 1
-    slots = np.flatnonzero(counts.sum(0) > 1)
+    slots = np.flatnonzero(counts.sum(0))
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[0][slots]), pa.array(counts[1][slots])],
                                      names=["slot", "clean", "toxic"])
 
@@ -102,7 +102,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_0
     known = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .select("toxic", "text").checkpoint())
     slots = (known.mapInArrow(_class_counts, "slot long, clean long, toxic long")
-             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+             .where("clean + toxic > 1"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
@@ -112,7 +113,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_0
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = sorted(slots.select("slot", ratio.alias("ratio"), F.abs(ratio / error).alias("evidence"))
                   .orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).collect())
-    chosen, ratios = np.array([r["slot"] for r in best]), np.array([r["ratio"] for r in best])
+    chosen, ratios = np.array([r["slot"] for r in best], np.int64), np.array([r["ratio"] for r in best], float)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = _places(chosen)
