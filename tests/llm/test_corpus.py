@@ -170,7 +170,7 @@ def test_url_rules_and_distrust(spark):
              (5, "http://friend.org/", '<a href="http://a.bad.net/">'), (6, "http://x.com", None), (7, "http://x.com/p#f", None)]
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(
         spark.createDataFrame(pages, "page_id long, url string, html string"),
-        [("allow", "com/"), ("block", "net/es/")], threshold=0.05).collect()}
+        [("allow", "com/"), ("block", "net/es/")]).collect()}
     assert got[1] == ("a.bad.net", "/es/x", "net/es/", "block") and got[2][2:] == (None, "block")
     assert got[3] == got[4] == ("", "", None, "allow") and got[5][3] == "block"
     assert got[6] == ("x.com", "", None, "allow") and got[7] == ("x.com", "/p", "com/", "allow")
