@@ -31,7 +31,8 @@ MAX_DIGITS = 19
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 _TRIGGER = re.compile(r"[0-9@]|[(\[](?:at|dot|\.)[)\]]")
 _SIGN = re.compile(r"@|[(\[]at[)\]]")
-_REGION_CHARS = 400
+# A line break, or a run of words without digits or signs.
+_STOP = re.compile(r"\n|(?:\s[^\W\d_]{2,}){3}")
 
 
 @dataclass(frozen=True)
@@ -61,38 +62,40 @@ def _features(text: str, start: int, end: int) -> list[str]:
             f"bytes {len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}"]
 
 
-def _candidates(text: str) -> tuple[int, dict[int, list[tuple[int, int, int, list[str]]]]]:
-    """The number of tokens, and by last token the segments ``(first token, start, end, features)`` that may be personal data."""
+def _candidates(text: str) -> Iterator[list[tuple[int, int, int, list[str]]]]:
+    """For every token the segments ``(last token, start, end, features)`` from it on that may be personal data."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     digits = list(accumulate((("0" <= c <= "9") for c in text), initial=0))
     apart = lambda at: not text[at:at + 1].isalnum()
-    out: dict[int, list[tuple[int, int, int, list[str]]]] = {}
     for i, (start, _) in enumerate(tokens):
-        if start and not (text[start - 1].isspace() or text[start - 1] in "\"'([{<:=,;"):
-            continue
-        for j in range(i, min(len(tokens), i + MAX_TOKENS)):
+        out: list[tuple[int, int, int, list[str]]] = []
+        opens = not start or text[start - 1].isspace() or text[start - 1] in "\"'([{<:=,;"
+        for j in range(i, min(len(tokens), i + MAX_TOKENS) if opens else i):
             end = tokens[j][1]
             held = digits[end] - digits[start]
             if held > MAX_DIGITS:
                 break
             if apart(end) and (held >= 7 or _SIGN.search(text, start, end) or text.count("[.]", start, end) == 3):
-                out.setdefault(j, []).append((i, start, end, _features(text, start, end)))
-    return len(tokens), out
+                out.append((j, start, end, _features(text, start, end)))
+        yield out
 
 
 def best_segments(text: str, field: SegmentField) -> list[Span]:
     """The segmentation of ``text`` with the highest score; tokens outside any segment score 0."""
-    n, ending = _candidates(text)
+    # The best score up to each token, with the last segment and where it began; segments are
+    # scored as they are found, so that a long text holds few of them at a time.
     best: list[tuple[float, Span | None, int]] = [(0.0, None, 0)]
-    for j in range(n):
-        top = (best[j][0], None, j)
-        for i, start, end, features in ending.get(j, ()):
+    for i, segments in enumerate(_candidates(text)):
+        so_far = best[i][0]
+        best += [(-math.inf, None, 0)] * (max((s[0] for s in segments), default=i) + 2 - len(best))
+        if so_far >= best[i + 1][0]:
+            best[i + 1] = (so_far, None, i)
+        for j, start, end, features in segments:
             for kind in KINDS:
-                score = best[i][0] + field.score(kind, features)
-                if score > top[0]:
-                    top = (score, (kind, start, end), i)
-        best.append(top)
-    out, j = [], n
+                score = so_far + field.score(kind, features)
+                if score > best[j + 1][0]:
+                    best[j + 1] = (score, (kind, start, end), i)
+    out, j = [], len(best) - 1
     while j:
         _, span, j = best[j]
         if span:
@@ -102,9 +105,10 @@ def best_segments(text: str, field: SegmentField) -> list[Span]:
 
 def _slopes(text: str, gold: set[Span], field: SegmentField) -> Counter:
     """Observed minus expected feature counts: the gradient of the log-likelihood."""
-    n, ending = _candidates(text)
+    starting = list(_candidates(text))
+    n = len(starting)
     scored = [(i, j, (kind, start, end), features, math.exp(min(30.0, field.score(kind, features))))
-              for j, segments in ending.items() for i, start, end, features in segments for kind in KINDS]
+              for i, segments in enumerate(starting) for j, start, end, features in segments for kind in KINDS]
     ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
     by_end: dict[int, list] = {}
     by_start: dict[int, list] = {}
@@ -186,9 +190,9 @@ def _regions(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
         if at < end or k < len(covered) and covered[k][0] <= at:
             continue
         low = max(end, at - 40, covered[k - 1][1] if k else 0)
-        high = min(len(text), at + _REGION_CHARS, covered[k][0] if k < len(covered) else len(text))
-        # The stretch ends at a line break or before a run of letters without digits or signs.
-        stop = re.compile(r"\n|(?:\s[^\W\d_]{2,}){3}").search(text, at, high)
+        high = covered[k][0] if k < len(covered) else len(text)
+        # However long the stretch, it ends only where no segment can cross.
+        stop = _STOP.search(text, at, high)
         end = stop.start() if stop else high
         if end - at >= 5:
             yield low, end
