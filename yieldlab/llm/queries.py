@@ -98,6 +98,12 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten documents closest to every twentieth benchmark item, searched among all documents."""
-    items = read(spark, data_dir, "benchmark").where("item_id % 20 = 0")
-    return search(read(spark, data_dir, "documents"), items.select(F.col("item_id").alias("query_id"), "text"))
+    """The ten documents closest to every twentieth document and to every benchmark item, among all documents.
+
+    ``query_table`` tells which of the two tables ``query_id`` belongs to.
+    """
+    documents = read(spark, data_dir, "documents")
+    asked = {"documents": documents.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"),
+             "benchmark": read(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")}
+    first, second = (search(documents, queries).withColumn("query_table", F.lit(table)) for table, queries in asked.items())
+    return first.union(second)

@@ -12,6 +12,7 @@ and the merged result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,43 +42,73 @@ class ShardIndex:
     def weigh(self, idf: np.ndarray, mean_length: float) -> None:
         """Score every posting and find the highest score of each term per block."""
         norm = K1 * (1 - B + B * self.lengths[self.documents] / mean_length)
-        self.scores = np.repeat(idf, np.diff(self.starts)) * self.counts * (K1 + 1) / (self.counts + norm)
+        terms = np.repeat(np.arange(len(idf)), np.diff(self.starts))
+        self.scores = idf[terms] * self.counts * (K1 + 1) / (self.counts + norm)
         self.blocks = -(-len(self.lengths) // BLOCK)
-
-    def top(self, query: list[int], k: int) -> list[tuple[float, int]]:
+        # Runs of postings of one term in one block.
+        key = terms * max(1, self.blocks) + self.documents // BLOCK
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        self.runs = np.append(first, len(key))
+        self.run_block = self.documents[first] // BLOCK
+        self.run_most = np.maximum.reduceat(self.scores, first) if len(first) else np.empty(0)
+        self.run_starts = np.searchsorted(first, self.starts)
+
+    def top(self, query: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` best ``(score, document)`` for term numbers; documents without any of them are left out."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in query]
-        bound = np.zeros(self.blocks)
-        for s in spans:
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, self.documents[s] // BLOCK, self.scores[s])
-            bound += most
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] * (1 + 1e-9) < best[-1][0]:
-                break
-            total = np.zeros(BLOCK)
-            for s in spans:
-                low, high = np.searchsorted(self.documents[s], [block * BLOCK, (block + 1) * BLOCK]) + s.start
-                total[self.documents[low:high] - block * BLOCK] += self.scores[low:high]
-            best += [(total[i], int(block * BLOCK + i)) for i in np.flatnonzero(total)]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        runs = _ranges(self.run_starts[query], self.run_starts[query + 1])
+        blocks = self.run_block[runs]
+        bound = np.bincount(blocks, self.run_most[runs], self.blocks)
+        order = np.argsort(-bound, kind="stable")
+        place = np.empty(self.blocks, np.int64)
+        place[order] = np.arange(self.blocks)
+        scores, found = np.empty(0), np.empty(0, np.int64)
+        at, step = 0, 4
+        while at < self.blocks and bound[order[at]] > 0 and (
+                len(found) < k or bound[order[at]] * (1 + 1e-9) >= scores[-1]):
+            # The next blocks together, twice as many each time.
+            near = runs[(place[blocks] >= at) & (place[blocks] < at + step)]
+            postings = _ranges(self.runs[near], self.runs[near + 1])
+            total = np.bincount(self.documents[postings], self.scores[postings], len(self.lengths))
+            new = np.flatnonzero(total)
+            scores, found = np.append(scores, total[new]), np.append(found, new)
+            if len(found) > k:
+                kept = scores >= np.partition(scores, -k)[-k]
+                scores, found = scores[kept], found[kept]
+            best = np.lexsort((found, -scores))[:k]
+            scores, found = scores[best], found[best]
+            at, step = at + step, 2 * step
+        return list(zip(scores.tolist(), found.tolist()))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def search(documents: DataFrame, queries: DataFrame, k: int = 10, max_queries: int = 10_000) -> DataFrame:
     """``query_id, rank, doc_id, score`` of the best ``k`` of ``documents`` (``doc_id, text``) for each query.
 
-    ``queries`` (``query_id, text``) go to every task; more than ``max_queries``
-    raise an error, to be searched in parts. Equal scores rank by ``doc_id``. Null and
-    empty texts match nothing, and a query without a known word has no rows.
+    ``queries`` (``query_id, text``) go to every task in blocks of about ``max_queries``,
+    and the documents are read anew for each block. Equal scores rank by ``doc_id``. Null
+    and empty texts match nothing, and a query without a known word has no rows.
     """
-    asked = queries.select("query_id", "text").limit(max_queries + 1).collect()
-    if len(asked) > max_queries:
-        raise ValueError(f"more than {max_queries} queries")
+    queries = queries.select("query_id", "text")
+    blocks = max(1, -(-queries.count() // max_queries))
+    block = F.pmod(F.xxhash64("query_id", "text"), F.lit(blocks))
+    found = reduce(DataFrame.union, (_search_block(documents, queries.where(block == i), k) for i in range(blocks)))
+    # Scores of equal texts can differ in the last bits by shard order; ranks ignore them.
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), "doc_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "doc_id", "score"))
+
+
+def _search_block(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query_id, doc_id, score`` of the best ``k`` documents of every shard for each query."""
+    asked = queries.collect()
     words, bounds = hash_words([(r["text"] or "").encode("utf-8") for r in asked], lower=True)
     terms = np.unique(words)
-    wanted = [(r["query_id"], np.searchsorted(terms, np.unique(words[a:b])).tolist())
+    wanted = [(r["query_id"], np.searchsorted(terms, np.unique(words[a:b])))
               for r, a, b in zip(asked, bounds[:-1], bounds[1:])]
 
     def shards(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ShardIndex]]:
@@ -93,14 +124,17 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, max_queries: i
         for ids, shard in shards(parts):
             held += np.diff(shard.starts)
             size, length = size + len(ids), length + int(shard.lengths.sum())
-        yield pa.RecordBatch.from_arrays([pa.array([*range(len(terms)), -1, -2]), pa.array([*held.tolist(), size, length])],
+        seen = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, [-1, -2])), pa.array(np.append(held[seen], [size, length]))],
                                          names=["term", "n"])
 
     pages = documents.select("doc_id", "text")
-    totals = {r["term"]: r["n"] for r in pages.mapInArrow(count, "term long, n long").groupBy("term")
-              .agg(F.sum("n").alias("n")).collect()}
-    size, mean_length = totals.get(-1, 0), max(1, totals.get(-2, 0)) / max(1, totals.get(-1, 0))
-    held = np.array([totals.get(t, 0) for t in range(len(terms))], float)
+    totals = pages.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    # The last two places hold the number of words and of documents.
+    held = np.zeros(len(terms) + 2)
+    held[totals["term"].to_numpy()] = totals["n"].to_numpy()
+    held, (length, size) = held[:-2], held[-2:]
+    mean_length = max(1, length) / max(1, size)
     idf = np.log(1 + (size - held + 0.5) / (held + 0.5))
 
     def answer(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +145,4 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, max_queries: i
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 names=["query_id", "doc_id", "score"])
 
-    # Scores of equal texts can differ in the last bits by shard order; ranks ignore them.
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), "doc_id")
-    return (pages.mapInArrow(answer, "query_id long, doc_id long, score double")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "doc_id", "score"))
+    return pages.mapInArrow(answer, "query_id long, doc_id long, score double")
