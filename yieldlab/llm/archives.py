@@ -16,6 +16,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 CAPTURES = ("path string, place long, uri string, address string, date string, mime string, "
             "head binary, payload binary, digest string, record_id string")
 RECORDS = "record_type string, uri string, record_id string, refers_to string, digest string, head binary, payload binary"
+_GZIP, _CHUNK = b"\x1f\x8b\x08", 1 << 16
+# Address, IP address, date, media type with any further fields, and length.
+_FIELDS = rb"([^\n]+?) ((?:\d+\.){3}\d+|[0-9A-Fa-f]*:[0-9A-Fa-f:.]*|-) (\d{4,14}) ([^\n]*) (\d+)\r?\n"
+_HEADER, _NEXT_HEADER, _LINE_ENDS = re.compile(_FIELDS), re.compile(rb"(?<=\n)" + _FIELDS), re.compile(rb"[\r\n]*")
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
 
@@ -34,34 +39,79 @@ def _iso(date: str) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, list[str], bytes]]:
-    """``(place, header fields, body)`` of the records after the version block.
-
-    A damaged header line or length ends the archive; an empty file has none.
+def unpacked(content: bytes) -> bytes:
+    """The content, decompressed if it is gzip; of damaged members as much as can be read."""
+    if not content.startswith(_GZIP):
+        return content
+    out, at = [], 0
+    while at >= 0:
+        member, start = zlib.decompressobj(31), at
+        try:
+            while at < len(content) and not member.eof:
+                out.append(member.decompress(content[at:at + _CHUNK]))
+                at = min(len(content), at + _CHUNK)
+            at = content.find(_GZIP, at - len(member.unused_data))
+        except zlib.error:
+            at = content.find(_GZIP, start + 1)
+    return b"".join(out)
+
+
+def arc_parts(content: bytes) -> Iterator[tuple[int, list[str] | None, bytes]]:
+    """``(place, header fields, body)`` of all records, and of damaged stretches with None for the fields.
+
+    After a damaged header line or length, reading goes on at the next header
+    line. A last record that is cut short keeps the body it has.
     """
-    at, fields = 0, 5
+    at = 0
     while at < len(content):
-        end = content.find(b"\n", at)
-        header = content[at:end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r").split(" ")
-        if end < 0 or not header[-1].isdecimal():
-            return
-        body = content[end + 1:end + 1 + int(header[-1])]
-        if header[0].startswith("filedesc:"):
-            fields = 10 if body.startswith(b"2") else 5
-        elif len(header) >= fields:
-            yield at, [" ".join(header[:len(header) - fields + 1]), *header[len(header) - fields + 1:]], body
-        at = end + 1 + int(header[-1])
-        while content[at:at + 1] in (b"\n", b"\r"):
-            at += 1
+        header, after = _HEADER.match(content, at), None
+        if header:
+            stop = header.end() + int(header[5])
+            after = _LINE_ENDS.match(content, stop).end()
+            if after < len(content) and not _HEADER.match(content, after) or stop > len(content):
+                # Either the next header is damaged or this length is.
+                found = _NEXT_HEADER.search(content, header.end())
+                if found and found.start() < stop or stop < len(content) and content[stop] not in b"\r\n":
+                    header = None
+        if header:
+            uri, address, date, more, size = (g.decode("utf-8", "replace") for g in header.groups())
+            yield at, [uri, address, date, *more.split(" "), size], content[header.end():stop]
+            at = after
+        else:
+            found = _NEXT_HEADER.search(content, at + 1)
+            end = found.start() if found else len(content)
+            yield at, None, content[at:end]
+            at = end
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, list[str], bytes]]:
+    """``(place, header fields, body)`` of the intact records without version blocks; an empty file has none."""
+    return (p for p in arc_parts(content) if p[1] and not p[1][0].startswith("filedesc:"))
+
+
+def damaged_stretches(archives: DataFrame) -> DataFrame:
+    """``path, place, length`` of what ``read_arc`` cannot read in ``archives``, counted in decompressed bytes."""
+    def parse(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                bad = [(at, len(body)) for at, fields, body in arc_parts(unpacked(content.as_py() or b"")) if not fields]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(bad), pa.string()), *(pa.array([b[i] for b in bad], pa.int64()) for i in (0, 1))],
+                    names=["path", "place", "length"])
+
+    return archives.select("path", "content").mapInArrow(parse, "path string, place long, length long")
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
-    """The captures in ``archives`` (``path, content``, as Spark's binaryFile source gives them)."""
+    """The captures in ``archives`` (``path, content``, as Spark's binaryFile source gives them), plain or gzip.
+
+    Damaged stretches are left out; ``damaged_stretches`` lists them.
+    """
     def parse(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows = []
-                for place, (uri, address, date, mime, *_), body in arc_records(content.as_py() or b""):
+                for place, (uri, address, date, mime, *_), body in arc_records(unpacked(content.as_py() or b"")):
                     head, split, payload = body.partition(b"\r\n\r\n")
                     if not body.startswith(b"HTTP/"):
                         head, split, payload = b"", b"", body
