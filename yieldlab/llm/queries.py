@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from yieldlab.llm.hosts import judge_urls
 from yieldlab.llm.jaccard import jaccard_groups
+from yieldlab.llm.middle import fill_in_middle, restore_text
 from yieldlab.llm.packing import pack_documents
 from yieldlab.llm.personal import tag_personal, train_field
+from yieldlab.llm.quality import judge_quality
 from yieldlab.llm.repeats import remove_repeats
 from yieldlab.llm.search import search
 from yieldlab.llm.spans import KINDS
@@ -107,3 +109,16 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
              "benchmark": read(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")}
     first, second = (search(documents, queries).withColumn("query_table", F.lit(table)) for table, queries in asked.items())
     return first.union(second)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the fixed limits and look like others of their language and source."""
+    return judge_quality(read(spark, data_dir, "documents"))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, and digests of the example and of the text restored from it."""
+    cut = fill_in_middle(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
