@@ -6,6 +6,8 @@ import math
 
 import duckdb
 
+from yieldlab.schema import RUN_SCHEMA
+
 TABLES = ["test_record", "log_files", "upload_audit", "admin_requests"]
 
 
@@ -43,3 +45,9 @@ def duck_rows(con, sql):
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, sorted((tuple(norm(v) for v in r) for r in res.fetchall()), key=_key)
+
+
+def made_runs(spark, rows):
+    """A run table of the given values; the other columns are null, attempt counts 1."""
+    blank = dict.fromkeys(RUN_SCHEMA.names) | {"attempt_count_24g": 1, "attempt_count_5g": 1}
+    return spark.createDataFrame([tuple((blank | row).values()) for row in rows], RUN_SCHEMA)

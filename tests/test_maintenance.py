@@ -1,9 +1,13 @@
 """Maintenance jobs keep their promises on the shared tables."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import made_runs, rows_of
 from yieldlab.operators import maintenance as ops
+from yieldlab.plans import maintenance
+from yieldlab.schema import ADMIN_REQUEST_SCHEMA
 from yieldlab.sources.tables import read_admin_requests, read_runs
 
 
@@ -33,3 +37,15 @@ def test_audit_split_keeps_every_row_once(spark, data_root):
     removed, kept = ops.split_on(runs, F.col("work_order") == "8810-25999001")
     ids = [r[0] for r in removed.select("id").union(kept.select("id")).collect()]
     assert sorted(ids) == sorted(r[0] for r in runs.select("id").collect())
+
+
+def test_raw_logs_are_exported_byte_for_byte_under_their_names(spark, tmp_path):
+    texts = {1: "line\nlast line without an end", 2: "", 3: None, 4: "é\n\n", 5: "not asked for"}
+    names = {1: "C:\\logs\\a b.txt", 2: "x/y/same.txt", 3: "same.txt", 4: None, 5: "z.txt"}
+    runs = [dict(id=i, sn="A", test_time=datetime(2026, 1, 1), result=True, raw_log=t, source_file=names[i]) for i, t in texts.items()]
+    made_runs(spark, runs).write.parquet(f"{tmp_path}/in/test_record.parquet")
+    asked = [(i, None, " Export_Log", r, None, None) for i, r in enumerate([1, 2, 3, 3, 4, 99])]
+    spark.createDataFrame(asked, ADMIN_REQUEST_SCHEMA).write.parquet(f"{tmp_path}/in/admin_requests.parquet")
+    assert maintenance.export_raw_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 4
+    found = {str(p.relative_to(tmp_path / "out")): p.read_bytes() for p in (tmp_path / "out").rglob("*") if p.is_file()}
+    assert found == {"1/a b.txt": texts[1].encode(), "2/same.txt": b"", "3/same.txt": b"", "4/log_4.txt": "é\n\n".encode()}

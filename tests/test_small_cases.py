@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from yieldlab.functions.names import name_timestamp
 from yieldlab.functions.rounding import python_round2, round_half_up
 from yieldlab.operators import catalog, dashboard, runs as run_ops
 from yieldlab.operators.units import latest_per_unit
@@ -94,3 +95,10 @@ def test_mean_ties_round_half_up(spark):
     assert (card["avg_24g"], card["avg_5g"]) == (95.44, 1.5)
     by_wo = run_ops.run_yield_by_work_order(runs).collect()[0]
     assert (by_wo["avg_24g"], by_wo["avg_5g"]) == (95.4, 1.5)
+
+
+def test_names_with_impossible_times_give_none(spark):
+    names = ["20250330_023060", "20250330_023059", "00000101_000000", "20250230_010101", "20250330_240000", "20240229_236000"]
+    digits = spark.createDataFrame([tuple(n.split("_")) for n in names], "d string, t string")
+    got = [r[0] for r in digits.select(name_timestamp(F.col("d"), F.col("t"))).collect()]
+    assert got == [None, datetime.datetime(2025, 3, 30, 2, 30, 59), None, None, None, None]

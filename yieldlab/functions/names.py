@@ -36,13 +36,16 @@ def is_txt(name: Column) -> Column:
 
 
 def name_timestamp(date_digits: Column, time_digits: Column) -> Column:
-    """Timestamp from YYYYMMDD and HHMMSS digits, in no zone; null for impossible dates."""
+    """Timestamp from YYYYMMDD and HHMMSS digits, in no zone; null for impossible dates and times."""
     def part(digits: Column, start: int, length: int) -> Column:
         return F.substring(digits, start, length).try_cast("int")
 
-    return F.try_make_timestamp_ntz(
-        part(date_digits, 1, 4), part(date_digits, 5, 2), part(date_digits, 7, 2),
-        part(time_digits, 1, 2), part(time_digits, 3, 2), part(time_digits, 5, 2))
+    year, second = part(date_digits, 1, 4), part(time_digits, 5, 2)
+    made = F.try_make_timestamp_ntz(
+        year, part(date_digits, 5, 2), part(date_digits, 7, 2),
+        part(time_digits, 1, 2), part(time_digits, 3, 2), second)
+    # Spark takes second 60 for the next minute and knows a year 0; calendars have neither.
+    return F.when((year >= 1) & (second < 60), made)
 
 
 def lineage(path: Column) -> tuple[Column, Column]:

@@ -128,7 +128,7 @@ def export_raw_logs(runs: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("id").isNotNull()).distinct()
     hit = runs.join(ids, "id", "left_semi")
     base = F.regexp_extract(F.col("source_file"), r"([^/\\]*)$", 1)
-    name = F.when(F.col("source_file").isNotNull() & (base != ""), base).otherwise(
+    name = F.when(F.col("source_file").isNotNull() & ~base.isin("", ".", ".."), base).otherwise(
         F.concat(F.lit("log_"), F.col("id").cast("string"), F.lit(".txt")))
     return hit.select("id", name.alias("file_name"), F.col("raw_log").alias("content"))
 

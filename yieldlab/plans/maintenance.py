@@ -11,6 +11,7 @@ from yieldlab.operators.units import latest_per_unit
 from yieldlab.plans.common import clock, fmt, months_before
 from yieldlab.plans.reports import DEFAULT_WORK_ORDER
 from yieldlab.session import resolve_as_of, shared_dir
+from yieldlab.sources.files import write_files
 from yieldlab.sources.tables import read_admin_requests, read_runs
 
 
@@ -78,11 +79,13 @@ def backfill_metadata(spark: SparkSession, data_dir: str, dry_run: bool = False,
 
 
 def export_raw_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stored log text of requested records, written one text file per record."""
+    """Stored log text of requested records, each written as ``<id>/<file_name>``.
+
+    Files hold exactly the stored text; a record without one gets an empty file.
+    """
     out = out_dir or shared_dir(spark, "export-logs")
     logs = ops.export_raw_logs(read_runs(spark, data_dir), read_admin_requests(spark, data_dir))
-    logs.where(F.col("content").isNotNull()).select("id", "file_name", "content").write \
-        .partitionBy("id", "file_name").text(out)
+    write_files(logs.select(F.concat_ws("/", F.col("id").cast("string"), "file_name").alias("path"), "content"), out)
     return logs
 
 
