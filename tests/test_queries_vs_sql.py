@@ -5,7 +5,17 @@ import os
 import pytest
 
 from tests.helpers import duck, duck_rows, rows_of
-from yieldlab.plans import desktop, desktop_sql, ingest, maintenance, maintenance_sql, reports, reports_sql
+from yieldlab.plans import (
+    desktop,
+    desktop_sql,
+    history,
+    history_sql,
+    ingest,
+    maintenance,
+    maintenance_sql,
+    reports,
+    reports_sql,
+)
 
 CASES = [
     (reports.latest_per_unit_report, reports_sql.LATEST_PER_UNIT_SQL),
@@ -63,6 +73,11 @@ CASES = [
     (maintenance.export_raw_logs, maintenance_sql.EXPORT_RAW_LOGS_SQL),
     (maintenance.export_run_report, maintenance_sql.EXPORT_RUN_REPORT_SQL),
     (maintenance.snapshot_and_verify, maintenance_sql.SNAPSHOT_AND_VERIFY_SQL),
+    (history.work_order_alert_timeline, history_sql.WORK_ORDER_ALERT_TIMELINE_SQL),
+    (history.resolve_units, history_sql.RESOLVE_UNITS_SQL),
+    (history.retest_escapes, history_sql.RETEST_ESCAPES_SQL),
+    (history.archive_growth_by_folder, history_sql.ARCHIVE_GROWTH_BY_FOLDER_SQL),
+    (history.dashboard_for_every_filter, history_sql.DASHBOARD_FOR_EVERY_FILTER_SQL),
 ]
 
 

@@ -51,3 +51,51 @@ def number_rows(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
     joined = sliced.join(offsets, ["_slice", *partition_by])
     return joined.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1).drop(
         "_slice", "_pos", "_first", "_offset")
+
+
+def _sliced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` in contiguous slices of ``keys`` order, numbered by ``_slice`` and kept in the checkpoint folder."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return stage(df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()))
+
+
+def with_previous(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                  columns: Sequence[str], name: str = "previous") -> DataFrame:
+    """Add ``name``, a struct of ``columns`` of the row before in each group; null for a group's first row.
+
+    A group of any size spreads over slices. Only the last row of every slice is
+    carried to the next one, so the broadcast table has at most a row per slice.
+    """
+    sliced = _sliced(df, [*partition_by, *order_by])
+    window = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
+    ends = sliced.groupBy("_slice").agg(F.max(F.struct(
+        F.struct(*partition_by).alias("of"), F.struct(*order_by).alias("at"), F.struct(*columns).alias("row"))).alias("_end"))
+    carried = ends.select(F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"), "_end")
+    joined = sliced.withColumn(name, F.lag(F.struct(*columns)).over(window)).join(F.broadcast(carried), "_slice", "left")
+    from_before = F.when(F.col("_end.of").eqNullSafe(F.struct(*partition_by)), F.col("_end.row"))
+    return joined.withColumn(name, F.coalesce(F.col(name), from_before)).drop("_slice", "_end")
+
+
+def with_running_sums(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                      sums: dict[str, str]) -> DataFrame:
+    """Add for each ``name: column`` of ``sums`` the sum of the column up to and including the row, per group.
+
+    Each slice sums its own rows. A group that began in an earlier slice gets
+    the total of the slices before as an offset; that concerns at most the first
+    group of every slice, so the broadcast table has at most a row per slice.
+    """
+    sliced = _sliced(df, [*partition_by, *order_by])
+    window = (Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = sliced.withColumns({name: F.sum(column).over(window) for name, column in sums.items()})
+    slices = Window.partitionBy(*partition_by).orderBy("_slice")
+    before = slices.rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_slice", *partition_by).agg(*(F.sum(c).alias(f"_total_{c}") for c in set(sums.values())))
+    offsets = totals.select(
+        F.col("_slice").alias("_at"), F.struct(*partition_by).alias("_of"), F.lag("_slice").over(slices).alias("_earlier"),
+        *(F.sum(f"_total_{c}").over(before).alias(f"_before_{name}") for name, c in sums.items())
+    ).where("_earlier is not null")
+    joined = summed.join(F.broadcast(offsets), (F.col("_slice") == F.col("_at"))
+                         & F.struct(*partition_by).eqNullSafe(F.col("_of")), "left")
+    return joined.select(*df.columns, *(
+        (F.col(name) + F.coalesce(F.col(f"_before_{name}"), F.lit(0))).alias(name) for name in sums))
