@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.llm.components import written
+from yieldlab.operators.components import written
 from yieldlab.operators.sequence import number_rows
 
 #: A task builds this many levels over 2 ** _LEVELS consecutive nodes at once.
@@ -77,7 +77,8 @@ def _prove(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``leaves`` has ``tree``, ``pos`` (from 0) and ``digest``; no value is null.
     """
     spark = leaves.sparkSession
-    sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
+    # Written tables have a known size: where it is small, joins leave the large side where it is.
+    sizes = written(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")))
     height = ((sizes.agg(F.max("size")).first()[0] or 1) - 1).bit_length()
     level, nodes = 0, leaves.join(sizes, "tree")
     segments = roots = spark.createDataFrame([], _NODES)
@@ -123,9 +124,9 @@ def merkle_manifest(rows: DataFrame, group: str, order: str, keep: Sequence[str]
     tops = written(number_rows(subroots, ["tree"], name="pos").select(
         F.lit("").alias("tree"), (F.col("pos") - 1).alias("pos"), "digest", F.col("tree").alias("name")))
     root, top_proofs = _prove(tops.select("tree", "pos", "digest"))
-    above = tops.join(top_proofs.drop("tree"), "pos", "left").select(
+    above = written(tops.join(top_proofs.drop("tree"), "pos", "left").select(
         F.col("name").alias("tree"), F.col("digest").alias("subroot"),
-        root.select("digest").scalar().alias("root"), F.col("segment").alias("above"))
+        root.select("digest").scalar().alias("root"), F.col("segment").alias("above")))
     segment = lambda c: F.coalesce(c, F.lit(b""))
     return leaves.join(proofs, ["tree", "pos"], "left").join(above, "tree").select(
         *(F.col(f"keep_{i}").alias(c) for i, c in enumerate([order, *keep])), F.col("digest").alias("leaf"),

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.llm.components import written
+from yieldlab.operators.components import written
 
 #: Share of a group's rows that its estimates rest on.
 CORE = 0.75

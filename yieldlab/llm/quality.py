@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.llm.components import written
 from yieldlab.llm.outliers import chi_square_bound, outlier_distance, robust_scatter
 from yieldlab.llm.statistics import COUNTS, text_statistics
+from yieldlab.operators.components import written
 
 GROUPS = ["lang", "source"]
 MIN_WORDS = 10

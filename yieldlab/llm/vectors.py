@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.llm.components import connected_components, written
+from yieldlab.operators.components import connected_components, written
 
 MISSED = 1e-4
 PER_KEY = 128
