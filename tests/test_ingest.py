@@ -68,9 +68,9 @@ def test_plan_and_summary_agree_with_append(spark):
     records = parsed.where("reason is null")
     plan = {r["path"]: r["action"] for r in ingest.plan_ingest(records, stored).collect()}
     assert sorted(plan.values()).count("would_insert") == 3
-    s = ingest.ingest_summary(parsed, stored, job_time()).collect()[0]
+    s = ingest.ingest_summary(parsed, stored).collect()[0]
     assert (s["found"], s["inserted"], s["duplicates"], s["errors"]) == (4, 3, 1, 0)
-    audit = ingest.ingest_audit_log(parsed, stored, job_time()).orderBy("row_index").collect()
+    audit = ingest.ingest_audit_log(parsed, stored).orderBy("row_index").collect()
     assert [r["row_index"] for r in audit] == [1, 2, 3, 4, 5]
     assert [r["status"] for r in audit].count("error") == 1
 

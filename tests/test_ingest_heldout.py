@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from yieldlab.operators import uploads
 from yieldlab.operators.extract import RECORD_COLUMNS
 from yieldlab.plans import ingest
+from yieldlab.sources.tables import read_upload_audit
 
 # Columns that depend only on the file's bytes and name, not on its folder.
 CONTENT_COLUMNS = [c for c in RECORD_COLUMNS if c not in ("product_model", "work_order")]
@@ -107,3 +109,22 @@ def test_upload_logs_match_brute_force(spark, data_root, tmp_path):
     actual = {(r["folder"], r["row_index"], r["file_name"], r["status"],
                r["message"] if r["status"] == "inserted" else None) for r in got}
     assert actual == expected
+
+
+def test_declared_upload_leaves_nothing_to_resume(spark, data_root, tmp_path):
+    d, out = f"{data_root}/sf0.01", str(tmp_path / "up")
+    pending = {r["path"] for r in ingest.pending_files(spark, d).collect()}
+    stored = spark.read.parquet(f"{d}/test_record.parquet")
+    known, base = {r[0] for r in stored.select("file_hash").collect()}, stored.agg(F.max("id")).first()[0]
+    first = {}
+    for r in sorted(ingest.extract_run_records(spark, d).select("path", "file_hash").collect(), key=lambda r: r["path"]):
+        if r["path"] in pending and r["file_hash"] not in known:
+            first.setdefault(r["file_hash"], r["path"])
+    table = ingest.upload_declared_batch(spark, d, "P-1", "W-1", out_dir=out)
+    added = table.where(F.col("id") > base).select("id", "file_hash", "product_model", "work_order").collect()
+    hashes = sorted(first, key=first.get)
+    assert sorted(map(tuple, added)) == [(base + i, h, "P-1", "W-1") for i, h in enumerate(hashes, start=1)]
+    assert table.where(F.col("id") <= base).exceptAll(stored.select(table.columns)).count() == 0
+    assert table.count() == stored.count() + len(added)
+    files = spark.read.parquet(f"{d}/log_files.parquet").select("path")
+    assert pending and uploads.pending_files(files, read_upload_audit(spark, out)).count() == 0

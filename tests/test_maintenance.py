@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import made_runs, rows_of
 from yieldlab.operators import maintenance as ops
 from yieldlab.plans import maintenance
-from yieldlab.schema import ADMIN_REQUEST_SCHEMA
+from yieldlab.schema import ADMIN_REQUEST_SCHEMA, MEASUREMENT_COLUMNS, RUN_COLUMNS
 from yieldlab.sources.tables import read_admin_requests, read_runs
 
 
@@ -49,3 +49,32 @@ def test_raw_logs_are_exported_byte_for_byte_under_their_names(spark, tmp_path):
     assert maintenance.export_raw_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 4
     found = {str(p.relative_to(tmp_path / "out")): p.read_bytes() for p in (tmp_path / "out").rglob("*") if p.is_file()}
     assert found == {"1/a b.txt": texts[1].encode(), "2/same.txt": b"", "3/same.txt": b"", "4/log_4.txt": "é\n\n".encode()}
+
+
+def test_reparse_restores_measurements_and_then_changes_nothing(spark, data_root, tmp_path):
+    """Some stored measurements are spoilt and some logs made unreadable for the test."""
+    runs = read_runs(spark, f"{data_root}/sf0.01")
+    spoilt = runs.withColumns({
+        "avg_5g": F.when(F.col("id") % 3 == 0, -1.0).otherwise(F.col("avg_5g")),
+        "bt_result": F.when(F.col("id") % 5 != 0, F.col("bt_result")),
+        "raw_log": F.when(F.col("id") % 7 == 0, None).when(F.col("id") % 7 == 1, F.lit(
+            "Starting 5G Band Test\n[SUM]  16.0.1-17.00  sec  1 MBytes  400 Mbits/sec")).when(F.col("id") % 7 == 2, "")
+        .otherwise(F.col("raw_log"))})
+    spoilt.write.parquet(f"{tmp_path}/in/test_record.parquet")
+    spoilt = read_runs(spark, f"{tmp_path}/in")
+    table = maintenance.reparse_run_table(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert table.columns == RUN_COLUMNS
+    readable, rest = "id % 7 > 2", "id % 7 < 2"
+    assert rows_of(table.where(readable)) == rows_of(runs.where(readable))
+    assert rows_of(table.where(rest)) == rows_of(spoilt.where(rest))
+    empty = table.where("id % 7 = 2").select(MEASUREMENT_COLUMNS).distinct().collect()
+    assert [{k: v for k, v in r.asDict().items() if v is not None} for r in empty] == [
+        {"samples_24g": 0, "samples_5g": 0, "attempt_count_24g": 1, "attempt_count_5g": 1}]
+    problems = dict(spark.read.parquet(f"{tmp_path}/out/unreadable").groupBy("problem").count().collect())
+    assert problems == {"text": runs.where("id % 7 = 0").count(), "interval": runs.where("id % 7 = 1").count()}
+    old, new = ({r["id"]: r for r in t.select("id", "avg_5g").collect()} for t in (spoilt, table))
+    changes = spark.read.parquet(f"{tmp_path}/out/changes").where("column = 'avg_5g'").collect()
+    assert {r["id"]: (r["old"], r["new"]) for r in changes} == {
+        i: tuple(None if v is None else str(v) for v in (old[i]["avg_5g"], new[i]["avg_5g"])) for i in old if old[i] != new[i]}
+    maintenance.reparse_run_table(spark, f"{tmp_path}/out", f"{tmp_path}/again")
+    assert spark.read.parquet(f"{tmp_path}/again/changes").count() == 0

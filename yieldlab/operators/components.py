@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.session import shared_dir
-
-
-def written(df: DataFrame) -> DataFrame:
-    """``df`` as a table in the shared folder. Loops reread it, so their plans do not grow."""
-    path = shared_dir(df.sparkSession, "graph")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from yieldlab.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from yieldlab.functions.text import (
     section_labels,
     split_lines,
 )
+from yieldlab.schema import MEASUREMENT_COLUMNS, RUN_COLUMNS
 
 def _extract(line: Column, pattern: str, group: int) -> Column:
     """Capture group of the first match, or null when the line does not match.
@@ -250,7 +251,12 @@ def _sections(files: DataFrame) -> DataFrame:
         F.when(has_nul, F.length(text) - F.length(stripped)).otherwise(
             F.when(text.isNotNull(), F.lit(0))).cast("int").alias("sanitized_nul_bytes"),
     ).drop("_lf")
-    with_lines = _once(parsed, split_lines(F.col("raw_log")), "_lines")
+    return _labelled(parsed)
+
+
+def _labelled(texts: DataFrame) -> DataFrame:
+    """Adds the lines of ``raw_log`` and their section labels (``_lines``, ``_lab``, ``_zip``)."""
+    with_lines = _once(texts, split_lines(F.col("raw_log")), "_lines")
     with_codes = _once(with_lines, section_codes(F.col("_lines")), "_codes")
     lead, labels = section_labels(F.col("_codes"))
     labelled = _once(with_codes, F.struct(lead.alias("lead"), labels.alias("labels")), "_lab")
@@ -284,7 +290,51 @@ def parse_logs(files: DataFrame) -> DataFrame:
     good file; 'extension', 'name', 'date' or 'interval'), the five warning flags
     and ``sanitized_nul_bytes``. Content is only parsed for names that fit.
     """
-    zipped = _sections(files).drop("_lines", "_lab")
+    with_figs = _figures(_sections(files))
+    reason = F.coalesce(F.col("_reason"), F.when(_bad_interval(), "interval"))
+    verdicts24 = F.filter(F.col("_f24.events"), lambda e: e["verdict"].isNotNull())
+    verdicts5 = F.filter(F.col("_f5.events"), lambda e: e["verdict"].isNotNull())
+    return with_figs.select(
+        "path", "file_name", reason.alias("reason"),
+        "product_model", "work_order", "sn", "wifi_mac", "bt_mac", "test_time", "result",
+        *_measurements(),
+        "raw_log", "file_hash", F.col("file_name").alias("source_file"),
+        "sanitized_nul_bytes",
+        (F.col("_f24.tp_lines") == 0).cast("int").alias("warn_missing_tp_24g"),
+        (F.col("_f5.tp_lines") == 0).cast("int").alias("warn_missing_tp_5g"),
+        (F.size(verdicts24) == 0).cast("int").alias("warn_missing_result_24g"),
+        (F.size(verdicts5) == 0).cast("int").alias("warn_missing_result_5g"),
+    )
+
+
+def reparse_runs(runs: DataFrame) -> DataFrame:
+    """Stored runs with their measurements computed anew from ``raw_log``, and ``problem``.
+
+    All other columns stay. Rows whose log cannot be read keep their stored
+    measurements too: ``problem`` is then 'text' (no stored log) or 'interval'
+    (a throughput line without a readable start).
+    """
+    problem = F.when(F.col("raw_log").isNull(), "text").when(_bad_interval(), "interval")
+    read = _figures(_labelled(runs)).select(*RUN_COLUMNS, problem.alias("problem"), F.struct(*_measurements()).alias("_new"))
+    return read.select(*(
+        F.when(F.col("problem").isNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in MEASUREMENT_COLUMNS else c
+        for c in RUN_COLUMNS), "problem")
+
+
+def _measurements() -> list[Column]:
+    """The measurement columns and the Bluetooth warning flag, from the figures of a log."""
+    return [*_band_columns(F.col("_f24"), F.col("_stats.s24"), "24g"),
+            *_band_columns(F.col("_f5"), F.col("_stats.s5"), "5g"),
+            *_bt_columns(F.col("_figs.bt"), F.col("_stats.sbt"))]
+
+
+def _bad_interval() -> Column:
+    return F.coalesce(F.col("_f24.bad_interval") | F.col("_f5.bad_interval"), F.lit(False))
+
+
+def _figures(labelled: DataFrame) -> DataFrame:
+    """Adds what each band and the Bluetooth part printed, and the statistics of it."""
+    zipped = labelled.drop("_lines", "_lab")
     sectioned = _once(zipped, F.struct(
         lines_of(F.col("_zip"), SECTION_24G).alias("b24"),
         lines_of(F.col("_zip"), SECTION_5G).alias("b5"),
@@ -300,28 +350,11 @@ def parse_logs(files: DataFrame) -> DataFrame:
         band_figures(F.col("_pb.f24")).alias("f24"),
         band_figures(F.col("_pb.f5")).alias("f5"),
         F.col("_raw.bt").alias("bt")), "_figs").drop("_raw", "_pb")
-    with_figs = _once(figs, F.struct(
+    return _once(figs, F.struct(
         _band_stats(F.col("_figs.f24")).alias("s24"),
         _band_stats(F.col("_figs.f5")).alias("s5"),
         _bt_stats(F.col("_figs.bt")).alias("sbt")), "_stats").select(
         "*", F.col("_figs.f24").alias("_f24"), F.col("_figs.f5").alias("_f5"))
-    bad_interval = F.coalesce(F.col("_f24.bad_interval") | F.col("_f5.bad_interval"), F.lit(False))
-    reason = F.coalesce(F.col("_reason"), F.when(bad_interval, "interval"))
-    verdicts24 = F.filter(F.col("_f24.events"), lambda e: e["verdict"].isNotNull())
-    verdicts5 = F.filter(F.col("_f5.events"), lambda e: e["verdict"].isNotNull())
-    return with_figs.select(
-        "path", "file_name", reason.alias("reason"),
-        "product_model", "work_order", "sn", "wifi_mac", "bt_mac", "test_time", "result",
-        *_band_columns(F.col("_f24"), F.col("_stats.s24"), "24g"),
-        *_band_columns(F.col("_f5"), F.col("_stats.s5"), "5g"),
-        *_bt_columns(F.col("_figs.bt"), F.col("_stats.sbt")),
-        "raw_log", "file_hash", F.col("file_name").alias("source_file"),
-        "sanitized_nul_bytes",
-        (F.col("_f24.tp_lines") == 0).cast("int").alias("warn_missing_tp_24g"),
-        (F.col("_f5.tp_lines") == 0).cast("int").alias("warn_missing_tp_5g"),
-        (F.size(verdicts24) == 0).cast("int").alias("warn_missing_result_24g"),
-        (F.size(verdicts5) == 0).cast("int").alias("warn_missing_result_5g"),
-    )
 
 
 RECORD_COLUMNS = [

@@ -7,6 +7,8 @@ overwrite the folder they read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,3 +164,18 @@ def snapshot_checks(source: DataFrame, copy: DataFrame, top: int = 10) -> DataFr
     return both.select("check", F.col("source_rows").cast("bigint").alias("source_rows"),
                        F.col("copy_rows").cast("bigint").alias("copy_rows"),
                        (F.col("source_rows") == F.col("copy_rows")).alias("matches"))
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Every cell of ``columns`` that differs between two versions of a table: ``key``, column, old and new as text.
+
+    Rows are matched by ``key``; those in one version only are left out. The
+    join carries only the compared columns.
+    """
+    before = old.select(key, F.struct(*columns).alias("before"))
+    after = new.select(key, F.struct(*columns).alias("after"))
+    cells = F.array_compact(F.array(*(
+        F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.struct(
+            F.lit(c).alias("column"), F.col(f"before.{c}").cast("string").alias("old"),
+            F.col(f"after.{c}").cast("string").alias("new"))) for c in columns)))
+    return before.join(after, key).select(key, F.explode(cells).alias("cell")).select(key, "cell.*")

@@ -41,14 +41,34 @@ def pending_files(files: DataFrame, audit: DataFrame) -> DataFrame:
         "path", "file_name", "folder")
 
 
-def resumable_upload(parsed_pending: DataFrame, runs: DataFrame, job_time: Column) -> DataFrame:
+def resumable_upload(parsed_pending: DataFrame, runs: DataFrame) -> DataFrame:
     """Upload log rows for the pending files: per folder, index by path, status, message.
 
     ``parsed_pending`` is the parsed archive restricted to pending files. Skip-mode
     rules decide inserted versus duplicate; files without a record are errors.
     """
-    statuses = upload_statuses(parsed_pending, runs, job_time).withColumn(
+    statuses = upload_statuses(parsed_pending, runs).withColumn(
         "folder", folder_of(F.col("path")))
     numbered = number_rows(statuses, ["path"], partition_by=["folder"], name="row_index")
     return numbered.select("folder", "row_index", "file_name", "status", "message",
                            "record_id", "path")
+
+
+def next_upload_logs(audit: DataFrame, uploaded: DataFrame, job_time: Column) -> DataFrame:
+    """One new upload log for every folder of ``uploaded``, in the form of ``audit``.
+
+    Only a folder's newest log tells a resumed upload what is done. So the new
+    one also lists the files that the newest log before it counts as handled,
+    and is dated after it.
+    """
+    newest = audit.where(F.col("upload_log").contains("/_outfiles/")).groupBy(
+        F.regexp_extract("upload_log", r"^(.*)/_outfiles/", 1).alias("folder")).agg(F.max("log_mtime").alias("before"))
+    folders = uploaded.groupBy("folder").agg(F.max("row_index").alias("uploaded")).join(newest, "folder", "left").select(
+        "folder", "uploaded", F.greatest(job_time, F.col("before") + F.expr("interval 1 second")).alias("log_mtime"))
+    old = number_rows(processed_names(audit).join(folders, "folder"), ["file_name"], ["folder"], name="n").select(
+        "folder", (F.col("uploaded") + F.col("n")).alias("row_index"), "file_name", F.lit("duplicate").alias("status"),
+        F.lit("handled by an earlier upload").alias("message"))
+    rows = uploaded.select(old.columns).unionByName(old).join(folders, "folder")
+    name = F.concat(F.col("folder"), F.lit("/_outfiles/db_upload_log_"), F.date_format("log_mtime", "yyyyMMdd_HHmmss"), F.lit(".csv"))
+    return rows.select(name.alias("upload_log"), "log_mtime", F.col("row_index").cast("long").alias("row_index"),
+                       F.col("file_name").alias("filename"), "status", "message")

@@ -14,7 +14,7 @@ from yieldlab.operators import extract, uploads
 from yieldlab.operators import ingest as ingest_ops
 from yieldlab.operators.units import latest_per_unit, merge_latest
 from yieldlab.schema import RUN_SCHEMA
-from yieldlab.session import resolve_as_of, shared_dir, stage
+from yieldlab.session import resolve_as_of, shared_dir, written
 from yieldlab.sources.archive import read_archive
 from yieldlab.sources.tables import read_log_files, read_runs, read_upload_audit
 
@@ -24,9 +24,14 @@ def parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.parse_logs(read_log_files(spark, data_dir))
 
 
-def staged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed archive, checkpointed once for jobs that read it in several branches."""
-    return stage(parsed_archive(spark, data_dir))
+def staged_archive(spark: SparkSession, data_dir: str, text: bool = True) -> DataFrame:
+    """The parsed archive, written once for jobs that read it in several branches.
+
+    Without ``text`` the log text is left out, for jobs that only need names,
+    hashes and flags.
+    """
+    parsed = parsed_archive(spark, data_dir)
+    return written(parsed if text else parsed.drop("raw_log"), "parsed-archive")
 
 
 def extract_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def ingest_logs_append(spark: SparkSession, data_dir: str, as_of: str | None = N
     runs = read_runs(spark, data_dir)
     jt = _job_time(spark, as_of)
     extract.log_rejects(parsed).write.parquet(f"{out}/rejects")
-    ingest_ops.ingest_summary(parsed, runs, jt).write.parquet(f"{out}/summary")
+    ingest_ops.ingest_summary(parsed, runs).write.parquet(f"{out}/summary")
     records = parsed.where(F.col("reason").isNull())
     return _write_table(ingest_ops.append_new_records(records, runs, jt), f"{out}/test_record.parquet")
 
@@ -157,22 +162,19 @@ def ingest_logs_upsert(spark: SparkSession, data_dir: str, as_of: str | None = N
 
 def plan_ingest(spark: SparkSession, data_dir: str, mode: str = "skip") -> DataFrame:
     """Dry run labelling each ingestible file; nothing is written."""
-    records = staged_archive(spark, data_dir).where(F.col("reason").isNull())
+    records = staged_archive(spark, data_dir, text=False).where(F.col("reason").isNull())
     return ingest_ops.plan_ingest(records, read_runs(spark, data_dir), mode)
 
 
-def ingest_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch totals of a skip-mode ingest of the archive."""
-    return ingest_ops.ingest_summary(staged_archive(spark, data_dir), read_runs(spark, data_dir),
-                                     _job_time(spark, as_of))
+    return ingest_ops.ingest_summary(staged_archive(spark, data_dir, text=False), read_runs(spark, data_dir))
 
 
-def ingest_audit_log(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                     out_dir: str | None = None) -> DataFrame:
+def ingest_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-file upload log of a skip-mode ingest, also written as CSV with the
     uploader's header (Index, Filename, Status, Message)."""
-    log = ingest_ops.ingest_audit_log(staged_archive(spark, data_dir), read_runs(spark, data_dir),
-                                      _job_time(spark, as_of))
+    log = ingest_ops.ingest_audit_log(staged_archive(spark, data_dir, text=False), read_runs(spark, data_dir))
     out = out_dir or shared_dir(spark, "upload-log")
     log.select(F.col("row_index").alias("Index"), F.col("file_name").alias("Filename"),
                F.col("status").alias("Status"), F.col("message").alias("Message")).write.option(
@@ -186,29 +188,54 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_upload_audit(spark, data_dir))
 
 
+def _upload(spark: SparkSession, data_dir: str, out: str, job_time: Column,
+            declared: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Ingest the pending files in skip mode; returns the new run table and the upload log rows.
+
+    ``declared`` gives run columns values for the whole batch. Next to the run
+    table, ``upload_audit`` is written with the old and the new upload logs, so
+    that a resumed upload over the new folder finds nothing left to do.
+    """
+    files, audit, runs = read_log_files(spark, data_dir), read_upload_audit(spark, data_dir), read_runs(spark, data_dir)
+    pending = written(uploads.pending_files(files.select("path"), audit).select("path"))
+    parsed = extract.parse_logs(files.join(pending, "path", "left_semi"))
+    parsed = written(parsed.withColumns({c: F.lit(v) for c, v in (declared or {}).items()}), "parsed-archive")
+    log = written(uploads.resumable_upload(parsed, runs))
+    audit.unionByName(uploads.next_upload_logs(audit, log, job_time)).write.parquet(f"{out}/upload_audit.parquet")
+    records = parsed.where(F.col("reason").isNull())
+    return _write_table(ingest_ops.append_new_records(records, runs, job_time), f"{out}/test_record.parquet"), log
+
+
 def resumable_upload(spark: SparkSession, data_dir: str, as_of: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Upload the pending files of every folder in skip mode.
 
-    Writes the grown run table and one upload log per folder (CSV with header
-    Index, Filename, Status, Message, partitioned by folder) to a fresh folder;
-    returns the upload log rows.
+    Writes the grown run table, the upload logs as a table that the next upload
+    resumes from, and one log per folder (CSV with header Index, Filename,
+    Status, Message, partitioned by folder) to a fresh folder; returns the
+    upload log rows.
     """
     out = out_dir or shared_dir(spark, "resumable-upload")
-    files = read_log_files(spark, data_dir)
-    pending = uploads.pending_files(files.select("path"), read_upload_audit(spark, data_dir))
-    parsed = stage(extract.parse_logs(files.join(pending.select("path"), "path", "left_semi")))
-    runs = read_runs(spark, data_dir)
-    jt = _job_time(spark, as_of)
-    log = uploads.resumable_upload(parsed, runs, jt)
-    records = parsed.where(F.col("reason").isNull())
-    _write_table(ingest_ops.append_new_records(records, runs, jt), f"{out}/test_record.parquet")
+    _, log = _upload(spark, data_dir, out, _job_time(spark, as_of))
     log.select("folder", F.col("row_index").alias("Index"), F.col("file_name").alias("Filename"),
                F.col("status").alias("Status"), F.col("message").alias("Message")).write.partitionBy(
         "folder").option("header", True).csv(f"{out}/upload_logs")
     return log.select("folder", "row_index", "file_name", "status", "message")
 
 
+def upload_declared_batch(spark: SparkSession, data_dir: str, product: str = "RX-410",
+                          work_order: str = "8810-26000001", as_of: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Upload all pending files under one product and work order, whatever their folders say.
+
+    Writes the new run table and the upload logs, old and new, to a fresh
+    folder; returns the run table.
+    """
+    out = out_dir or shared_dir(spark, "declared-upload")
+    table, _ = _upload(spark, data_dir, out, _job_time(spark, as_of), {"product_model": product, "work_order": work_order})
+    return table
+
+
 def merge_latest_units(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Latest-per-serial state refreshed with the runs a skip-mode ingest would add."""
     runs = read_runs(spark, data_dir)
@@ -232,7 +259,7 @@ def ingest_archive_dir(spark: SparkSession, archive_root: str, run_table: str,
     if mode not in ("skip", "overwrite"):
         raise ValueError("mode must be 'skip' or 'overwrite'")
     out = out_dir or shared_dir(spark, "ingest-dir")
-    parsed = stage(extract.parse_logs(read_archive(spark, archive_root)))
+    parsed = written(extract.parse_logs(read_archive(spark, archive_root)), "parsed-archive")
     runs = spark.read.schema(RUN_SCHEMA).parquet(run_table)
     jt = _job_time(spark, as_of)
     extract.log_rejects(parsed).write.parquet(f"{out}/rejects")

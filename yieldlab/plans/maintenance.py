@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlab.operators import extract
 from yieldlab.operators import maintenance as ops
 from yieldlab.operators.units import latest_per_unit
 from yieldlab.plans.common import clock, fmt, months_before
 from yieldlab.plans.reports import DEFAULT_WORK_ORDER
+from yieldlab.schema import MEASUREMENT_COLUMNS
 from yieldlab.session import resolve_as_of, shared_dir
 from yieldlab.sources.files import write_files
 from yieldlab.sources.tables import read_admin_requests, read_runs
@@ -106,3 +108,20 @@ def snapshot_and_verify(spark: SparkSession, data_dir: str, out_dir: str | None
     source.write.parquet(f"{out}/test_record.parquet")
     copy = spark.read.schema(source.schema).parquet(f"{out}/test_record.parquet")
     return ops.snapshot_checks(source, copy)
+
+
+def reparse_run_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute every stored run's measurements from its stored log, after a change of extraction rules.
+
+    Writes the new run table, ``changes`` (id, column, old and new value) and
+    ``unreadable`` (ids whose log could not be read, with the problem). Logs are
+    parsed and written once: the written table holds one column more,
+    ``problem``, which readers of run tables leave out.
+    """
+    out = out_dir or shared_dir(spark, "reparse")
+    runs = read_runs(spark, data_dir)
+    _write(extract.reparse_runs(runs), f"{out}/test_record.parquet").where("problem is not null").select(
+        "id", "problem").write.parquet(f"{out}/unreadable")
+    table = read_runs(spark, out)
+    ops.table_changes(runs, table, "id", MEASUREMENT_COLUMNS).write.parquet(f"{out}/changes")
+    return table

@@ -86,3 +86,15 @@ def shared_dir(spark: SparkSession, kind: str) -> str:
     """
     base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, kind: str = "table") -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, reread from there.
+
+    Loops that reread their tables have plans that do not grow. Several readers
+    of one table each load only the columns they use, and the size of the table
+    is known to the joins that follow.
+    """
+    path = shared_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
