@@ -48,3 +48,8 @@ def test_purge_filter_reaches_the_scan(spark, data_root):
     runs = read_runs(spark, f"{data_root}/sf0.001")
     plan = _plan(ops.purge_before(runs, "2025-10-01 00:00:00"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(test_time", plan)
+
+
+def test_a_years_trend_reads_only_runs_since_it_began(spark, data_root):
+    plan = _plan(reports.monthly_yield_trend(spark, f"{data_root}/sf0.001", 2025))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(test_time,2025-01-01", plan)

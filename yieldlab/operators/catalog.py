@@ -17,7 +17,7 @@ from yieldlab.functions.names import (
     folder_of,
     name_timestamp,
 )
-from yieldlab.functions.rounding import python_round2
+from yieldlab.functions.rounding import percent, python_round2
 
 # Outcomes a catalogue keeps, and the misspelling read as TERMINATED.
 OUTCOMES = ["PASS", "FAIL", "TERMINATED"]
@@ -125,3 +125,20 @@ def export_run_list(catalog: DataFrame) -> DataFrame:
         F.col("sn").alias("SN"), F.col("mac").alias("MAC"), F.col("outcome").alias("Result"),
         F.col("file_name").alias("Filename"), "test_time",
     )
+
+
+def first_pass_yield(catalog: DataFrame) -> DataFrame:
+    """Per folder, units that passed at their first test, those that passed in the end, and retests.
+
+    A unit's entries are ordered by (test_time, file_name). FAIL and TERMINATED
+    both count as not passed. Entries are reduced per unit before the shuffle.
+    """
+    entry = F.struct("test_time", "file_name", (F.col("outcome") == "PASS").alias("ok"))
+    units = catalog.groupBy("folder", "sn").agg(F.min(entry)["ok"].alias("first"), F.max(entry)["ok"].alias("last"),
+                                                F.count(F.lit(1)).alias("entries"))
+    agg = units.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("units"), F.count_if("first").alias("first_pass"), F.count_if("last").alias("final_pass"),
+        F.count_if(~F.col("first") & F.col("last")).alias("recovered"), F.count_if(F.col("entries") > 1).alias("retested_units"),
+        (F.sum("entries") - F.count(F.lit(1))).alias("total_retests"))
+    return agg.select("*", percent(F.col("first_pass"), F.col("units")).alias("first_pass_pct"),
+                      percent(F.col("final_pass"), F.col("units")).alias("final_pass_pct"))

@@ -68,6 +68,17 @@ def apply_deletes(runs: DataFrame, requests: DataFrame) -> DataFrame:
     return kept.select(*RUN_COLUMNS)
 
 
+def mark_deletions(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """``runs`` with ``marked``: whether any delete request names the row's id or its work order."""
+    reqs = delete_requests(requests)
+    named = lambda action, column, alias: reqs.where((F.col("action") == action) & F.col(column).isNotNull()).select(
+        F.col(column).alias(alias)).distinct()
+    keyed = runs.withColumn("_key", _work_order_key())
+    hit = keyed.join(named(DELETE_RECORD, "record_id", "_id"), F.col("id") == F.col("_id"), "left").join(
+        named(DELETE_WORK_ORDER, "work_order", "_order"), F.col("_key") == F.col("_order"), "left")
+    return hit.select(*runs.columns, (F.col("_id").isNotNull() | F.col("_order").isNotNull()).alias("marked"))
+
+
 def split_on(runs: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """(matching rows, other rows); rows where the predicate is null are kept as others."""
     p = F.coalesce(predicate, F.lit(False))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.schema import RUN_COLUMNS
@@ -31,6 +31,23 @@ def latest_per_unit(runs: DataFrame, columns: Sequence[str] | None = None) -> Da
     return agg.select(*select, "sn_runs")
 
 
+def latest_since(runs: DataFrame, start: Column, columns: Sequence[str], count_runs: bool = False) -> DataFrame:
+    """The rows of :func:`latest_per_unit` whose run is at or after ``start``.
+
+    A unit has its newest run there exactly if it has any, so older runs are not
+    aggregated and the time filter reaches the scan. With ``count_runs``,
+    ``sn_runs`` still counts the whole history, but only of these units and from
+    two columns; without, it is left out.
+    """
+    recent = latest_per_unit(runs.where(F.col("test_time") >= start), columns)
+    if not count_runs:
+        return recent.drop("sn_runs")
+    older = (runs.where(F.col("test_time") < start).select("sn").join(recent.select("sn"), "sn", "left_semi")
+             .groupBy("sn").agg(F.count(F.lit(1)).alias("_older")))
+    return recent.join(older, "sn", "left").withColumn(
+        "sn_runs", F.col("sn_runs") + F.coalesce("_older", F.lit(0))).drop("_older")
+
+
 def merge_latest(state: DataFrame, new_runs: DataFrame,
                  columns: Sequence[str] = ("id", "test_time", "result", "work_order", "product_model")
                  ) -> DataFrame:

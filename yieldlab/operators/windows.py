@@ -75,19 +75,22 @@ def dashboard_window(runs: DataFrame, start_hour: int = SHIFT_START_HOUR,
     )
 
 
-def rf_day(units: DataFrame, as_of: str) -> Column:
-    """Scalar: newest calendar day of unit rows before the day after ``as_of``."""
+def rf_day(runs: DataFrame, as_of: str) -> Column:
+    """Scalar: newest calendar day before the day after ``as_of`` on which any unit has its newest run.
+
+    Takes runs or units; only serials and times are read.
+    """
     limit = F.date_add(F.to_date(F.lit(as_of)), 1).cast("timestamp_ntz")
-    return F.to_date(units.where(F.col("test_time") < limit).select(F.max("test_time")).scalar())
+    newest = runs.groupBy("sn").agg(F.max("test_time").alias("newest")).where(F.col("newest") < limit)
+    return F.to_date(newest.select(F.max("newest")).scalar())
 
 
-def rf_window(units: DataFrame, as_of: str) -> DataFrame:
+def rf_window(units: DataFrame, day: Column) -> DataFrame:
     """The RF analysis day: its active hour count and newest non-empty work order.
 
-    ``units`` is the latest-per-serial table. Future-dated runs past the day after
-    ``as_of`` are ignored. One row, with nulls when there is no such day.
+    ``units`` are latest runs per serial, at least those of ``day`` (see
+    :func:`rf_day`). One row, with nulls when there is no such day.
     """
-    day = rf_day(units, as_of)
     that_day = units.where(F.to_date("test_time") == day)
     named = F.when(F.col("work_order").isNotNull() & (F.col("work_order") != ""),
                    F.struct("test_time", "id", "work_order"))

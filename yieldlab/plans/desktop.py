@@ -40,6 +40,11 @@ def retest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.retest_history(_catalog(spark, data_dir))
 
 
+def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder, how many units passed at once, how many only after retests, and all retests."""
+    return cat.first_pass_yield(_catalog(spark, data_dir))
+
+
 def serial_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return serials.serial_range_summary(_catalog(spark, data_dir))
 

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the catalogue and serial-continuity jobs."""
 
+from yieldlab.plans.reports_sql import pct
+
 CATALOG = r"""
 f AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS name
       FROM log_files),
@@ -119,3 +121,14 @@ SELECT f.path, f.file_name, f.folder FROM f
 WHERE lower(f.file_name) LIKE '%.txt'
   AND NOT EXISTS (SELECT 1 FROM done d WHERE d.folder = f.folder AND d.file_name = f.file_name)
 """
+
+FIRST_PASS_YIELD_SQL = f"""
+WITH {CATALOG},
+u AS (SELECT folder, sn, arg_min(outcome = 'PASS', (test_time, file_name)) AS a, arg_max(outcome = 'PASS', (test_time, file_name)) AS z,
+        count(*) AS n FROM catalog GROUP BY folder, sn)
+SELECT folder, count(*) AS units, count(*) FILTER (WHERE a) AS first_pass, count(*) FILTER (WHERE z) AS final_pass,
+  count(*) FILTER (WHERE z AND NOT a) AS recovered, count(*) FILTER (WHERE n > 1) AS retested_units,
+  CAST(sum(n) - count(*) AS BIGINT) AS total_retests,
+  {pct("count(*) FILTER (WHERE a)", "count(*)")} AS first_pass_pct, {pct("count(*) FILTER (WHERE z)", "count(*)")} AS final_pass_pct
+FROM u GROUP BY folder
+"""

@@ -6,10 +6,11 @@ whole history, and then window or group those units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldlab.operators import approx, briefs, dashboard, quality, rf, runs as run_ops
-from yieldlab.operators.units import latest_per_unit
+from yieldlab.operators.units import latest_per_unit, latest_since
 from yieldlab.operators.windows import dashboard_window as window_row
 from yieldlab.operators.windows import rf_day, rf_window as rf_window_row, shift_bounds
 from yieldlab.plans.common import last_hours, previous_month, report_year
@@ -29,6 +30,21 @@ def _units(spark: SparkSession, data_dir: str, cols=SUMMARY_COLS) -> tuple[DataF
     return runs, latest_per_unit(runs, cols)
 
 
+def _shift_units(spark: SparkSession, data_dir: str, cols: list[str],
+                 count_runs: bool = False) -> tuple[DataFrame, Column, Column]:
+    """Units with a run since the dashboard window began, and the window; older runs are not read for them."""
+    runs = read_runs(spark, data_dir)
+    start, end = shift_bounds(runs)
+    return latest_since(runs, start, cols, count_runs), start, end
+
+
+def _rf_units(spark: SparkSession, data_dir: str, as_of: str | None, cols: list[str]) -> tuple[DataFrame, Column]:
+    """Units with a run since the RF day began, and that day."""
+    runs = read_runs(spark, data_dir)
+    day = rf_day(runs, resolve_as_of(spark, as_of))
+    return latest_since(runs, day.cast("timestamp_ntz"), cols), day
+
+
 # --- units and windows ---------------------------------------------------------------
 
 def latest_per_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,29 +59,22 @@ def dashboard_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rf_window(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The RF day, its active hours and newest non-empty work order."""
-    _, units = _units(spark, data_dir, ["sn", "id", "test_time", "work_order"])
-    return rf_window_row(units, resolve_as_of(spark, as_of))
+    return rf_window_row(*_rf_units(spark, data_dir, as_of, ["sn", "id", "test_time", "work_order"]))
 
 
 # --- dashboard ------------------------------------------------------------------------
 
 def yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit counts, yield, retry rate and mean throughput in the dashboard window."""
-    runs, units = _units(spark, data_dir, YIELD_COLS)
-    start, end = shift_bounds(runs)
-    return dashboard.yield_summary(units, start, end)
+    return dashboard.yield_summary(*_shift_units(spark, data_dir, YIELD_COLS, count_runs=True))
 
 
 def pass_fail_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, units = _units(spark, data_dir, ["sn", "id", "test_time", "result"])
-    start, end = shift_bounds(runs)
-    return dashboard.pass_fail_split(units, start, end)
+    return dashboard.pass_fail_split(*_shift_units(spark, data_dir, ["sn", "id", "test_time", "result"]))
 
 
 def throughput_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, units = _units(spark, data_dir, ["sn", "id", "test_time", "avg_24g", "avg_5g"])
-    start, end = shift_bounds(runs)
-    return dashboard.throughput_histogram(units, start, end)
+    return dashboard.throughput_histogram(*_shift_units(spark, data_dir, ["sn", "id", "test_time", "avg_24g", "avg_5g"]))
 
 
 def available_years(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -74,15 +83,11 @@ def available_years(spark: SparkSession, data_dir: str, as_of: str | None = None
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, units = _units(spark, data_dir, ["sn", "id", "test_time", "product_model"])
-    start, end = shift_bounds(runs)
-    return dashboard.product_summary(units, start, end)
+    return dashboard.product_summary(*_shift_units(spark, data_dir, ["sn", "id", "test_time", "product_model"]))
 
 
 def work_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, units = _units(spark, data_dir)
-    start, end = shift_bounds(runs)
-    return dashboard.work_order_summary(units, start, end)
+    return dashboard.work_order_summary(*_shift_units(spark, data_dir, SUMMARY_COLS, count_runs=True))
 
 
 def daily_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +97,16 @@ def daily_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, units = _units(spark, data_dir, ["sn", "id", "test_time", "result"])
-    start, _ = shift_bounds(runs)
+    units, start, _ = _shift_units(spark, data_dir, ["sn", "id", "test_time", "result"])
     return dashboard.hourly_yield_trend(units, start)
 
 
 def monthly_yield_trend(spark: SparkSession, data_dir: str, year: int | None = None,
                         as_of: str | None = None) -> DataFrame:
-    _, units = _units(spark, data_dir, ["sn", "id", "test_time", "result"])
-    return dashboard.monthly_yield_trend(units, year if year is not None else report_year(spark, as_of))
+    year = year if year is not None else report_year(spark, as_of)
+    start = F.make_timestamp_ntz(*map(F.lit, (year, 1, 1, 0, 0, 0)))
+    return dashboard.monthly_yield_trend(
+        latest_since(read_runs(spark, data_dir), start, ["sn", "id", "test_time", "result"]), year)
 
 
 # --- failures and work orders -----------------------------------------------------------
@@ -136,11 +142,6 @@ def work_order_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- RF day -----------------------------------------------------------------------------
 
-def _rf_units(spark, data_dir, as_of, cols):
-    _, units = _units(spark, data_dir, cols)
-    return units, rf_day(units, resolve_as_of(spark, as_of))
-
-
 def rf_throughput_trend(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     units, day = _rf_units(spark, data_dir, as_of, ["sn", "id", "test_time", "avg_24g", "avg_5g"])
     return rf.rf_throughput_trend(units, day)
