@@ -62,7 +62,7 @@ def test_file_stream_ingest_with_restart(spark, data_root, tmp_path):
     def run():
         stream = stream_ingest.archive_stream(spark, root)
         q = stream_ingest.start_ingest(stream, f"{out}/test_record", f"{out}/rejects",
-                                       f"{out}/checkpoint")
+                                       f"{out}/checkpoint", f"{out}/hash_index")
         q.awaitTermination()
 
     half = len(files) // 2
@@ -89,3 +89,12 @@ def test_empty_files_are_read(spark, tmp_path):
     assert got == {"20260101_000000_1_AA_BB_PASS.txt": 0, "20260101_000001_2_AA_BB_FAIL.txt": 1}
     parsed = {r["sn"]: r for r in extract.parse_logs(files).collect()}
     assert parsed["1"]["reason"] is None and parsed["1"]["samples_24g"] == 0
+
+
+def test_nested_folders_hidden_names_and_globs(spark, tmp_path):
+    for name in ("a b.txt", "x/1.TXT", "x/y/z/2.txt", "x/y/3.csv", "x/_hidden/4.txt", "x/.5.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(name.encode())
+    (tmp_path / "empty").mkdir()
+    got = {r["path"][len(str(tmp_path)) + 1:]: bytes(r["content"]) for r in read_archive(spark, str(tmp_path), "*.[tT][xX][tT]").collect()}
+    assert got == {n: n.encode() for n in ("a b.txt", "x/1.TXT", "x/y/z/2.txt")}

@@ -1,9 +1,18 @@
 """Streams end where the batch jobs end, and a restart resumes from the checkpoint."""
 
-from tests.helpers import rows_of
+import glob
+import re
+
+from pyspark.sql import functions as F
+
+from tests.helpers import made_runs, rows_of
 from yieldlab.operators.units import latest_per_unit
 from yieldlab.plans import ingest, streams
+from yieldlab.session import checkpoint_base
+from yieldlab.sources.tables import read_log_files, read_runs
+from yieldlab.streaming import ingest as si
 from yieldlab.streaming import monitors
+from yieldlab.streaming.ingest import HashIndex
 
 
 def test_stream_latest_units_equals_batch(spark, data_root, tmp_path):
@@ -24,7 +33,7 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, data_root, t
     from yieldlab.sources.tables import LOG_FILES_TABLE
     from yieldlab.streaming import ingest as si
     files = si.archive_table_stream(spark, streams._stream_path(d, LOG_FILES_TABLE))
-    q = si.start_ingest(files, f"{out}/test_record", f"{out}/rejects", f"{out}/checkpoint")
+    q = si.start_ingest(files, f"{out}/test_record", f"{out}/rejects", f"{out}/checkpoint", f"{out}/hash_index")
     q.awaitTermination()
     assert spark.read.parquet(f"{out}/test_record").count() == streamed.count()
 
@@ -61,3 +70,28 @@ def test_monitors_resume_and_take_late_runs(spark, data_root, tmp_path):
     hourly = spark.read.parquet(hour_out).select("bucket_time", "runs", "yield_pct")
     batch = run_ops.run_yield_by_hour(runs, "2000-01-01 00:00:00", "2100-01-01 00:00:00")
     assert rows_of(hourly) == rows_of(batch.select("bucket_time", "runs", "yield_pct"))
+
+
+def test_a_batch_reads_only_its_own_hash_partitions(spark, tmp_path):
+    index = HashIndex(spark, str(tmp_path / "index"))
+    runs = made_runs(spark, [dict(id=i, sn="A", file_hash=f"{i:02x}ff") for i in range(200)] + [dict(id=200, sn="B")])
+    index.add(runs, 200)
+    again = HashIndex(spark, str(tmp_path / "index"))
+    known = again.holding(spark.createDataFrame([("01ff",), ("01aa",), ("a0ff",), ("ffff",)], "file_hash string"))
+    assert (rows_of(known), again.complete_to()) == ([("01ff",), ("a0ff",)], 200)
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*prefix#\d+ IN \([0-9af,]+\)", plan)
+
+
+def test_a_batch_stopped_after_its_append_adds_nothing_when_replayed(spark, data_root, tmp_path):
+    d, out, jt = f"{data_root}/sf0.001", str(tmp_path), F.lit("2026-01-01").cast("timestamp_ntz")
+    read_runs(spark, d).write.parquet(f"{out}/runs")
+    batch = read_log_files(spark, d)
+    shared = checkpoint_base(spark).removeprefix("file:")
+    before, counts = set(glob.glob(f"{shared}/*")), []
+    for _ in range(2):
+        index = HashIndex(spark, f"{out}/index")
+        si.ingest_batch(batch, f"{out}/runs", f"{out}/rejects", index, jt)
+        counts.append(spark.read.parquet(f"{out}/runs").count())
+    assert set(glob.glob(f"{shared}/*")) == before
+    assert counts == [ingest.ingest_logs_append(spark, d).count()] * 2

@@ -1,59 +1,72 @@
-"""The log archive read straight from a directory tree with Spark's binaryFile source."""
+"""The log archive read straight from a directory tree.
+
+Folders are listed and files are read inside tasks, so neither the driver nor
+one task ever holds all paths, however large the archive is.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from fnmatch import fnmatch
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.schema import LOG_FILE_SCHEMA
+from yieldlab.session import written
 
+_ENTRIES = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us", "UTC")),
+                      ("length", pa.int64()), ("folder", pa.bool_())])
+_FILES = pa.schema([*list(_ENTRIES)[:3], ("content", pa.binary())])
+_TASK_BYTES, _BATCH_BYTES = 128 << 20, 16 << 20
 
-def _local_path(uri: str) -> str:
-    """Path as the binaryFile source reports it, without the local file scheme."""
-    text = unquote(uri)
-    for prefix in ("file://", "file:"):
-        if text.startswith(prefix):
-            return text[len(prefix):]
-    return text
 
+def list_archive(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """``path, modification_time, length`` of every file under ``root``, empty ones included.
 
-def read_archive(spark: SparkSession, root: str, recursive: bool = True,
-                 glob: str | None = None, include_empty: bool = True) -> DataFrame:
-    """Every file under ``root`` as (path, modification_time, length, content).
+    Each pass lists the folders that the one before found, spread over tasks by
+    name. ``glob`` filters base names (for example ``*.[tT][xX][tT]``). Names that
+    start with ``_`` or ``.`` are skipped, as Spark's own readers do. Paths come
+    without a scheme such as ``file:``.
+    """
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = [i for i in store.get_file_info(FileSelector(folder or top)) if i.base_name[:1] not in ("_", ".")]
+                rows = [(i.path, i.mtime, i.size, i.type == FileType.Directory) for i in found
+                        if i.type == FileType.Directory or fnmatch(i.base_name, glob)]
+                yield pa.RecordBatch.from_pylist([dict(zip(_ENTRIES.names, row)) for row in rows], schema=_ENTRIES)
 
-    Paths are returned without the ``file:`` scheme so they match stored paths.
-    ``glob`` filters base names (for example ``*.[tT][xX][tT]``) before any file
-    is opened. Spark skips folders starting with ``_`` or ``.``.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    folders, files = spark.createDataFrame([("",)], "path string"), None
+    while files is None or not folders.isEmpty():
+        entries = written(folders.select("path").repartition(tasks, "path").mapInArrow(
+            visit, "path string, modification_time timestamp, length long, folder boolean"), "listing")
+        here = entries.where("not folder").drop("folder")
+        files = here if files is None else files.union(here)
+        folders = entries.where("folder")
+    return files
 
-    The binaryFile source yields no row for an empty file, yet an empty log
-    with a good name is still a test run. With ``include_empty`` such files are
-    added back from the source's own file listing (which Spark keeps on the
-    driver to plan the scan) with empty content and no modification time.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(root)
-    files = raw.select(
-        F.regexp_replace("path", r"^file:", "").alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
-    if not include_empty:
-        return files
-    listed = [(_local_path(p),) for p in raw.inputFiles()]
-    if not listed:
-        return files
-    all_paths = spark.createDataFrame(listed, "path string")
-    empty = all_paths.join(files.select("path"), "path", "left_anti").select(
-        "path", F.lit(None).cast("timestamp").alias("modification_time"),
-        F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
-    return files.unionByName(empty).select(*[f.name for f in LOG_FILE_SCHEMA.fields])
-
-
-def list_archive(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """File paths under ``root`` without reading their bytes (for name-only catalogues)."""
-    return read_archive(spark, root, recursive).select("path", "modification_time", "length")
+
+def read_archive(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Every file under ``root`` (see :func:`list_archive`) with its ``content``, in the shape of ``log_files``."""
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = FileSystem.from_uri(root)
+        for batch in batches:
+            rows, size = [], 0
+            for row in batch.to_pylist():
+                with store.open_input_stream(row["path"]) as file:
+                    rows.append(row | {"content": file.read()})
+                size += len(rows[-1]["content"])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_FILES)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema=_FILES)
+
+    listing = list_archive(spark, root, glob)
+    tasks = 1 + (listing.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES
+    spread = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return listing.repartition(spread, "path").mapInArrow(load, LOG_FILE_SCHEMA)
