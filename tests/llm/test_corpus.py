@@ -191,3 +191,10 @@ def test_archives_become_warc(spark, tmp_path):
     assert [back[f"http://h/{i}"]["record_type"] for i in range(4)] == ["revisit", "response", "response", "response"]
     assert back["http://h/0"]["refers_to"] == back["http://h/2"]["record_id"]
     assert bytes(back["http://h/2"]["payload"]) == b"a" * 1500 and re.fullmatch("[0-9a-f]{40}", back["http://h/1"]["digest"])
+
+
+def test_vector_rows_without_an_id_link_with_nothing(spark):
+    vector, other = [1.0, 2.0, 3.0], [3.0, -1.0, 0.5]
+    rows = [(4, vector), (2, [2.0, 4.0, 6.1]), (None, vector), (None, vector), (None, other), (9, other), (1, None)]
+    got = sorted(map(tuple, similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()), key=str)
+    assert got == sorted([(4, 1, 2, False), (2, 1, 2, True), *[(None, 0, None, None)] * 3, (9, 0, 9, True), (1, 0, 1, True)], key=str)

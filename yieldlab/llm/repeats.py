@@ -104,7 +104,7 @@ def find_repeats(documents: DataFrame, window: int = 35) -> tuple[DataFrame, Dat
     """Blocks that occur elsewhere, and windows over such blocks that are unique after all; both ``id, places``."""
     block = (window + 1) // 2
     buckets = max(64, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "text")
 
     def probe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw in _portions(parts, []):
@@ -148,6 +148,7 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     ``kept`` joins the remaining words by single blanks. A null text has no
     words; a text of fewer than ``window`` words is kept whole. Ids are taken to
     be unique: rows that repeat id and text lose all their windows, as copies do.
+    Rows without an id are kept whole and compared with none.
     """
     block = (window + 1) // 2
     blocks, unique = find_repeats(documents, window)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 SLOT_BITS = 20
 SIZES = (3, 4, 5)
-MAX_FEATURES = 3000
 
 
 @dataclass(frozen=True)
@@ -91,11 +90,13 @@ def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000,
-                   penalty: float = 1.0) -> ToxicityModel:
+                   penalty: float = 1.0, max_features: int = 3000) -> ToxicityModel:
     """Fit on the labelled texts, or on ``max_rows`` of them chosen by a hash of the id.
 
     ``documents`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (0 or 1).
-    The sample of ids is broadcast: ``max_rows`` bounds it.
+    The sample of ids is broadcast: ``max_rows`` bounds it. The ``max_features``
+    slots whose ratio stands out most against its error get a weight; n-grams in
+    other slots do not count. More slots need a higher ``penalty``.
     """
     sample = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -112,7 +113,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_0
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = sorted(slots.select("slot", ratio.alias("ratio"), F.abs(ratio / error).alias("evidence"))
-                  .orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).collect())
+                  .orderBy(F.desc("evidence"), "slot").limit(max_features).collect())
     chosen, ratios = np.array([r["slot"] for r in best], np.int64), np.array([r["ratio"] for r in best], float)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,12 +58,13 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     ``n_links`` counts the other rows within ``threshold`` by cosine,
     ``component_id`` is the smallest id reachable over links and ``kept`` marks
     it. Vectors that are null, zero or hold null or non-finite components link
-    with nothing, and vectors of different lengths never link.
+    with nothing, and vectors of different lengths never link. Rows without a
+    ``vec_id`` link with nothing either and have no component.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     usable = (F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
               & F.exists("v", lambda c: c != 0))
-    distinct = written(rows.where(usable).groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    distinct = written(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     bits, bands = _tables(distinct.count(), threshold)
 
     def keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +117,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     found = written(pairs.groupBy(*key, "low", "high").applyInArrow(compare, "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "id", "left").join(connected_components(found), "id", "left")
+    known = F.col("vec_id").isNotNull()
+    links = F.when(known, F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
     return (rows.join(classes, "v", "left")
-            .select("vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "id", "vec_id").alias("component_id"))
+            .select("vec_id", F.coalesce(links, F.lit(0)).alias("n_links"),
+                    F.when(known, F.coalesce("component", "id", "vec_id")).alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
