@@ -43,16 +43,28 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class _Remembered(dict):
-    """Results of a function by argument; forgets all once it holds ``limit`` of them."""
+    """Results of a function by argument, for about the last ``limit`` to twice ``limit`` arguments.
 
-    def __init__(self, function: Callable, limit: int) -> None:
+    Once it is full, results become the older half, from which those still in
+    use come back; the rest is forgotten when the newer half is full again. Texts
+    of over ``longest`` characters are not remembered, which bounds the memory.
+    """
+
+    def __init__(self, function: Callable, limit: int, longest: int = 64) -> None:
         super().__init__()
-        self._function, self._limit = function, limit
+        self._function, self._limit, self._longest = function, limit, longest
+        self._older: dict = {}
 
     def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._function(key)
+            if isinstance(key, str) and len(key) > self._longest:
+                return value
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._function(key)
+        self[key] = value
         return value
 
 
@@ -71,6 +83,7 @@ class MergeAutomaton:
         self.spelling: dict[int, str] = dict(symbols)
         for rank, (u, v, w) in enumerate(merges):
             self._add_gadget(rank, u, v, w)
+        self._sizes = {token: len(spelled) for token, spelled in self.spelling.items()}
         self._labels = ahocorasick.Automaton()
         for token, spelled in self.spelling.items():
             self._labels.add_word(spelled, (token, len(spelled)))
@@ -103,10 +116,11 @@ class MergeAutomaton:
         for end, (token, size) in self._labels.iter(word):
             if last[end] < 0 and (size > end or arcs[last[end - size] << 16 | token]):
                 last[end] = token
-        out = []
+        out, sizes = [], self._sizes
         while n:
-            out.append(last[n - 1])
-            n -= len(self.spelling[out[-1]])
+            token = last[n - 1]
+            out.append(token)
+            n -= sizes[token]
         return out[::-1]
 
 
@@ -115,10 +129,10 @@ class BpeTokenizer:
 
     The file must describe a byte-level BPE model with an end-of-word suffix
     whose text is composed (NFC), lower-cased and cut by one pattern. Encoded
-    words are remembered, about ``memory`` of them at a time.
+    words are remembered, up to twice ``memory`` of them at a time.
     """
 
-    def __init__(self, path: str, memory: int = 250_000) -> None:
+    def __init__(self, path: str, memory: int = 450_000) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -138,19 +152,25 @@ class BpeTokenizer:
         self.labels = [""] * (1 + max([*self.vocabulary.values(), *self.special.values()]))
         for token, i in (self.vocabulary | self.special).items():
             self.labels[i] = token
+        self._packed = [struct.pack("<I", token) for token in range(len(self.labels))]
         self._normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self._known = _Remembered(self.encode_word, memory)
         self._chunks = _Remembered(self._encode_chunk, memory)
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one pre-split word as little-endian unsigned 32-bit integers."""
-        raw = word.encode("utf-8")
-        path = self.automaton.path(raw[:-1].decode("latin-1") + chr(256 + raw[-1]))
-        return struct.pack(f"<{len(path)}I", *path)
+        spelled = word if word.isascii() else word.encode("utf-8").decode("latin-1")
+        path = self.automaton.path(spelled[:-1] + chr(256 + ord(spelled[-1])))
+        return b"".join([self._packed[token] for token in path])
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if chunk.isascii():
             chunk = chunk.lower()
+            # Letters are one word, and a mark after them is another.
+            if chunk.isalpha():
+                return self._known[chunk]
+            if chunk[:-1].isalpha() and not chunk[-1].isdigit():
+                return self._known[chunk[:-1]] + self._known[chunk[-1]]
         elif _NEWER_LETTERS.search(chunk):
             chunk = self._normalize(chunk)
         else:
