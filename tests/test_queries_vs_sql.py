@@ -10,13 +10,18 @@ from tests.helpers import duck, duck_rows, rows_of
 from yieldlab.plans import (
     desktop,
     desktop_sql,
+    diagnosis,
+    diagnosis_sql,
     history,
     history_sql,
     ingest,
     maintenance,
     maintenance_sql,
+    recovery,
+    recovery_sql,
     reports,
     reports_sql,
+    streams,
 )
 
 CASES = [
@@ -81,6 +86,10 @@ CASES = [
     (history.retest_escapes, history_sql.RETEST_ESCAPES_SQL),
     (history.archive_growth_by_folder, history_sql.ARCHIVE_GROWTH_BY_FOLDER_SQL),
     (history.dashboard_for_every_filter, history_sql.DASHBOARD_FOR_EVERY_FILTER_SQL),
+    (diagnosis.repair_turnaround, diagnosis_sql.REPAIR_TURNAROUND_SQL),
+    (diagnosis.log_message_catalogue, diagnosis_sql.LOG_MESSAGE_CATALOGUE_SQL),
+    (recovery.catch_up_after_restore, recovery_sql.CATCH_UP_AFTER_RESTORE_SQL),
+    (streams.stream_table_replica, recovery_sql.TABLE_REPLICA_SQL),
 ]
 
 
