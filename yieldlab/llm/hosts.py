@@ -3,7 +3,9 @@
 A rule decides the pages it fits. For all others the host decides: trust flows
 along links from hosts with allowed pages (personalised PageRank), distrust
 flows against them from hosts with blocked pages, because linking to a bad host
-is a bad sign. Both scores are on the scale of the seeds, which are shares of a
+is a bad sign. A link carries the share it has among all links of its host, in
+both directions: a host's distrust grows with the part of its links that lead to
+bad hosts, however many other hosts link there too. Both scores are on the scale of the seeds, which are shares of a
 host's pages: a host with only blocked pages has a distrust of 1 or more. A host
 is blocked where distrust reaches a threshold and passes its trust.
 """
@@ -29,9 +31,12 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def _spread(edges: DataFrame, seeds: DataFrame, source: str, target: str, steps: int, damping: float) -> DataFrame:
-    """``host, score`` after ``steps`` of personalised PageRank from ``seeds`` along the edges, divided by ``1 - damping``."""
-    degree = edges.groupBy(source).agg(F.sum("links").alias("all_links"))
-    weighted = edges.join(degree, source).select(F.col(source).alias("host"), F.col(target).alias("to"),
+    """``host, score`` after ``steps`` of spreading ``seeds`` from ``source`` to ``target``.
+
+    From the linking to the linked host this is personalised PageRank, divided by ``1 - damping``.
+    """
+    degree = edges.groupBy("source").agg(F.sum("links").alias("all_links"))
+    weighted = edges.join(degree, "source").select(F.col(source).alias("host"), F.col(target).alias("to"),
                                                  (F.col("links") / F.col("all_links")).alias("share"))
     start = seeds.select("host", F.col("seed").alias("score"))
     ranks = start
