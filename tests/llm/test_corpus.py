@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from yieldlab.llm.archives import arc_records, read_arc, read_warc, to_warc
-from yieldlab.llm.bpe import load_tokenizer
+from yieldlab.llm.bpe import BpeTokenizer, load_tokenizer
 from yieldlab.llm.hosts import judge_urls
 from yieldlab.llm.jaccard import jaccard_groups
 from yieldlab.llm.packing import pack_documents, pack_lengths
@@ -89,6 +89,22 @@ def test_encoding_equals_the_library():
         assert ours.decode(ids) == theirs.decode(want.ids, skip_special_tokens=False)
 
 
+def test_encoding_tries_few_labels():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, pair):
+            self.asked += 1
+            return automaton.has_arc(pair >> 16, pair & 0xFFFF)
+
+    ours = BpeTokenizer(tokenizer_file())
+    automaton = ours.automaton
+    automaton._arcs = Counted()
+    # Made-up words, which the vocabulary spells with several tokens each.
+    ids = ours.encode("thonheredation ingerstouand onlyblething wherationest thatershing andoublerea")
+    assert automaton._arcs.asked < 2.5 * len(ids) / 4
+
+
 def test_packing_places_every_token_once():
     rng = random.Random(3)
     lengths = [rng.choice([0, 1, 16, 48, rng.randint(0, 40)]) for _ in range(500)]

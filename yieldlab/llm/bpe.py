@@ -72,8 +72,8 @@ class MergeAutomaton:
     """The automaton of ranked merge rules ``(u, v, w)``; tokens are numbers below 65536.
 
     ``symbols`` gives the character of every single-symbol token. The spellings of
-    all labels are compiled into one string matcher, which lists every label that
-    a word contains in a single pass.
+    all labels form a trie. A table has the longest label on the way to each of its
+    nodes, another one the next shorter label.
     """
 
     def __init__(self, symbols: dict[int, str], merges: list[tuple[int, int, int]]) -> None:
@@ -84,10 +84,19 @@ class MergeAutomaton:
         for rank, (u, v, w) in enumerate(merges):
             self._add_gadget(rank, u, v, w)
         self._sizes = {token: len(spelled) for token, spelled in self.spelling.items()}
-        self._labels = ahocorasick.Automaton()
-        for token, spelled in self.spelling.items():
-            self._labels.add_word(spelled, (token, len(spelled)))
-        self._labels.make_automaton()
+        self._trie = ahocorasick.Automaton()
+        self._starts: dict[str, int] = {}
+        self._shorter: dict[int, int] = {}
+        labels = {spelled: token for token, spelled in self.spelling.items()}
+        for spelled, token in labels.items():
+            best = -1
+            for n in range(1, len(spelled)):
+                best = labels.get(spelled[:n], best)
+                self._starts[spelled[:n]] = best
+            self._starts[spelled] = token
+            self._trie.add_word(spelled, 0)
+            self._shorter[token] = best
+        self._longest = max(self._sizes.values())
         self._arcs = _Remembered(lambda pair: self.has_arc(pair >> 16, pair & 0xFFFF), 1_000_000)
 
     def _add_gadget(self, rank: int, u: int, v: int, w: int) -> None:
@@ -109,19 +118,29 @@ class MergeAutomaton:
     def path(self, word: str) -> list[int]:
         """The labels of the one accepted path that spells ``word``.
 
-        Every prefix has one such path as well, so one last label per position is enough.
+        Follows the longest label first. Every prefix has one accepted path as well,
+        so a place from which no label leads on is never entered again.
         """
-        arcs, n = self._arcs, len(word)
-        last = [-1] * n
-        for end, (token, size) in self._labels.iter(word):
-            if last[end] < 0 and (size > end or arcs[last[end - size] << 16 | token]):
-                last[end] = token
-        out, sizes = [], self._sizes
-        while n:
-            token = last[n - 1]
+        arcs, sizes, shorter, starts, known = self._arcs, self._sizes, self._shorter, self._starts, self._trie.longest_prefix
+        out: list[int] = []
+        closed: set[int] = set()
+        at, end, last = 0, len(word), -1
+        while at < end:
+            rest = word[at:at + self._longest]
+            token = starts[rest[:known(rest)]]
+            after = at + sizes[token]
+            while last >= 0 and not arcs[last << 16 | token] or after in closed:
+                token = shorter[token]
+                while token < 0:
+                    closed.add(at)
+                    token = out.pop()
+                    at -= sizes[token]
+                    last = out[-1] if out else -1
+                    token = shorter[token]
+                after = at + sizes[token]
             out.append(token)
-            n -= sizes[token]
-        return out[::-1]
+            at, last = after, token
+        return out
 
 
 class BpeTokenizer:
@@ -154,8 +173,7 @@ class BpeTokenizer:
             self.labels[i] = token
         self._packed = [struct.pack("<I", token) for token in range(len(self.labels))]
         self._normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        self._known = _Remembered(self.encode_word, memory)
-        self._chunks = _Remembered(self._encode_chunk, memory)
+        self._known = _Remembered(self._encode_chunk, memory)
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one pre-split word as little-endian unsigned 32-bit integers."""
@@ -164,24 +182,29 @@ class BpeTokenizer:
         return b"".join([self._packed[token] for token in path])
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        """Ids of normalized text; its words are remembered too."""
         if chunk.isascii():
-            chunk = chunk.lower()
             # Letters are one word, and a mark after them is another.
             if chunk.isalpha():
-                return self._known[chunk]
-            if chunk[:-1].isalpha() and not chunk[-1].isdigit():
+                return self.encode_word(chunk)
+            if len(chunk) > 1 and chunk[:-1].isalpha() and not chunk[-1].isdigit():
                 return self._known[chunk[:-1]] + self._known[chunk[-1]]
-        elif _NEWER_LETTERS.search(chunk):
-            chunk = self._normalize(chunk)
-        else:
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return b"".join([self._known[w] for w in self._words.findall(chunk)])
+        words = self._words.findall(chunk)
+        if words == [chunk]:
+            return self.encode_word(chunk)
+        return b"".join([self._known[w] for w in words])
 
     def _encode_plain(self, text: str) -> bytes:
+        if text.isascii():
+            text = text.lower()
+        elif _NEWER_LETTERS.search(text):
+            text = self._normalize(text)
+        else:
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         # No word spans white space, so each run of other characters is encoded by itself.
         if _CONTROLS.search(text):
             return self._encode_chunk(text)
-        return b"".join(map(self._chunks.__getitem__, text.split()))
+        return b"".join(map(self._known.__getitem__, text.split()))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; none for a null or empty text."""
