@@ -19,7 +19,7 @@ from yieldlab.llm.personal import mask_personal, train_field
 from yieldlab.llm.queries import TOXIC_FROM, read, tokenizer_path
 from yieldlab.llm.repeats import remove_repeats
 from yieldlab.llm.toxicity import score_toxicity, train_toxicity
-from yieldlab.session import shared_dir
+from yieldlab.session import shared_dir, text_batches
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = shared_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with text_batches(spark, rows=1024):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline as pipeline
@@ -71,3 +72,17 @@ def test_all_text_is_packed(spark):
 @pytest.mark.parametrize("stage", [s for s in pipeline.STAGES if s[0] != "toxicity"], ids=lambda s: s[0])
 def test_stages_take_an_empty_table(spark, stage):
     assert stage[1](spark, documents(spark, ["x"]).limit(0), "").count() == 0
+
+
+def test_stages_hold_few_documents_at_a_time(spark, tmp_path, monkeypatch):
+    def sizes(_, docs, __):
+        return docs.coalesce(1).mapInArrow(
+            lambda parts: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in parts), "n long")
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    documents(spark, ["some words"] * 3000).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(pipeline, "STAGES", [("sizes", sizes)])
+    got = [r["n"] for r in pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(got) == 3000 and max(got) <= 1024
+    assert spark.conf.get(setting) == before
