@@ -22,6 +22,10 @@ from yieldlab.llm.toxicity import score_toxicity, train_toxicity
 from yieldlab.session import shared_dir, text_batches
 
 
+# Python workers that have packed documents serve the other stages of the next run too.
+REMEMBERED_WORDS = 150_000
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the documents whose ``doc_id`` is in ``rejected``."""
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
@@ -60,7 +64,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 4096 tokens, a row per piece of a document."""
-    return pack_documents(docs, tokenizer_path())
+    return pack_documents(docs, tokenizer_path(), memory=REMEMBERED_WORDS)
 
 
 STAGES = [

@@ -1,11 +1,13 @@
 """Every stage of the corpus pipeline on small made-up documents, some of them with nulls and clashing columns."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline as pipeline
+from yieldlab.llm.bpe import BpeTokenizer
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -86,3 +88,11 @@ def test_stages_hold_few_documents_at_a_time(spark, tmp_path, monkeypatch):
     got = [r["n"] for r in pipeline.run(spark, str(tmp_path)).collect()]
     assert sum(got) == 3000 and max(got) <= 1024
     assert spark.conf.get(setting) == before
+
+
+def test_packing_leaves_few_words_in_memory(monkeypatch):
+    monkeypatch.setattr(pipeline, "pack_documents", lambda docs, path, memory=450_000: BpeTokenizer(path, memory))
+    tokenizer = pipeline.pack(None, None, "")
+    for first in "abcdefghijklmnopqrstuvwxyz":
+        tokenizer.encode(" ".join(first + "".join(rest) for rest in product("abcdefghijklmnopqrstuvwxyz", repeat=3)))
+    assert len(tokenizer._known) + len(tokenizer._known._older) <= 300_000
